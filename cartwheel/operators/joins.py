@@ -1,0 +1,20 @@
+"""Joins that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest right side, in rows, that is broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``df`` with ``small``, broadcasting ``small`` when it really is small.
+
+    ``small`` is counted first (one cheap job over an already reduced frame);
+    above ``max_rows`` the join is left to the planner, where adaptive
+    execution picks a shuffle join and splits skewed partitions.
+    """
+    fits = small.limit(max_rows + 1).count() <= max_rows
+    return df.join(F.broadcast(small) if fits else small, on, how)
