@@ -143,7 +143,7 @@ def store_daily_counts(baskets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("baskets"), F.sum("n_items").cast("long").alias("items")
     )
     occ = baskets.select(*keys, F.explode("items").alias("item"))
-    distinct = occ.groupBy(*keys, "item").agg().groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_items"))
+    distinct = occ.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_items"))
     return (
         per_day.join(distinct, keys, "left")
         .select(*keys, "baskets", "items", F.coalesce("distinct_items", F.lit(0)).cast("long").alias("distinct_items"))

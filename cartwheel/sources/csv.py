@@ -28,14 +28,17 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_ragged_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every line of headerless CSV text files as an array of text fields.
 
-    Returns ``(line, items, n_fields, well_quoted)``: ``items`` are the
+    Returns any partition columns of the folder, then ``(line, items,
+    n_fields, well_quoted)``: ``items`` are the
     non-empty unquoted fields in order, ``n_fields`` counts all fields, and
     ``well_quoted`` is false for a stray or unclosed quote. No width is
     guessed, so no field is dropped however long the line.
     """
-    text = spark.read.text(path).withColumnRenamed("value", "line")
+    text = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    others = [c for c in text.columns if c != "line"]
     fields = text.withColumn("_fields", csv_fields("line"))
     return fields.select(
+        *others,
         "line",
         non_empty(field_values("_fields")).alias("items"),
         F.size("_fields").alias("n_fields"),
