@@ -166,3 +166,9 @@ BASKETS_TABLE_UPSERT_SQL = (
 SELECT line_id, store_id, business_date, received_at, items, CAST(len(items) AS INTEGER) AS n_items FROM baskets2
 """
 )
+
+ARRIVALS_PER_HOUR_SQL = """
+SELECT store_id, date_trunc('hour', received_at) AS window_start,
+       count(DISTINCT line_id) AS lines, count(DISTINCT source_file) AS files
+FROM basket_lines GROUP BY 1, 2
+"""

@@ -54,9 +54,14 @@ def current_periods(spark: SparkSession, data_dir: str, table_dir: str | None =
     return read_periods_table(spark, table_dir)
 
 
-def upsert_periods(spark: SparkSession, versions: DataFrame, table_dir: str) -> None:
-    """Merge period versions into the table at ``table_dir`` (latest ``updated_at`` wins)."""
-    batch = versions.withColumn("bucket", hash_bucket("period_id", PERIOD_BUCKETS))
+def upsert_periods(spark: SparkSession, versions: DataFrame, table_dir: str, bucket_by: str = "period_id") -> None:
+    """Merge period versions into the table at ``table_dir`` (latest ``updated_at`` wins).
+
+    The table is partitioned by a hash bucket of ``bucket_by``; bucketing by
+    ``user_id`` keeps all periods of a user in one bucket, so per-user
+    recomputation reads only the buckets of the users it touches.
+    """
+    batch = versions.withColumn("bucket", hash_bucket(bucket_by, PERIOD_BUCKETS))
     merge_latest(spark, table_dir, batch, key=["period_id"], version=["updated_at"], partition_by="bucket")
 
 

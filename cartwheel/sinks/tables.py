@@ -79,3 +79,27 @@ def merge_latest(
         combined = batch
     merged = materialize(latest_per_key(combined, key, version))
     replace_partitions(merged, path, partition_by)
+
+
+def replace_groups(
+    spark: SparkSession, path: str, fresh: DataFrame, affected: DataFrame, group: Sequence[str], partition_by: str
+) -> None:
+    """Replace all rows of the ``affected`` groups with ``fresh`` rows.
+
+    ``affected`` holds the group keys plus ``partition_by``; ``fresh`` holds the
+    complete new rows of exactly those groups. Rows of other groups in the
+    touched partitions are kept. Re-running with the same input gives the
+    same table.
+    """
+    group = list(group)
+    if table_exists(spark, path):
+        touched = affected.select(partition_by).distinct()
+        existing = (
+            spark.read.parquet(path)
+            .join(F.broadcast(touched), partition_by, "left_semi")
+            .join(affected.select(*group).distinct(), group, "left_anti")
+        )
+        combined = existing.select(*fresh.columns).unionByName(fresh)
+    else:
+        combined = fresh
+    replace_partitions(materialize(combined), path, partition_by)
