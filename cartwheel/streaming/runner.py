@@ -19,10 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 def read_stream(
     spark: SparkSession, folder: str, schema: T.StructType, name: str | None = None, files_per_trigger: int = 1
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (only ``<name>.parquet`` when ``name`` is given), oldest first."""
+    """Stream the Parquet files of ``folder``, oldest first.
+
+    With ``name``, only files named ``<name>*.parquet`` are read, so one
+    landing folder can hold several tables and many files per table.
+    """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     return reader.parquet(folder)
 
 
