@@ -12,6 +12,8 @@ Scale notes:
   later per-basket grouping reuses that partitioning without another shuffle.
 * Questions that copies cannot change (distinct products, first sightings,
   broken lines) skip the de-duplication or run it after a selective filter.
+  Their parsing then runs straight after the scan, so an input with fewer
+  splits than cores is spread first (a no-op on a large table).
 * Per-product aggregates always run partial aggregation before their shuffle,
   so a product found in a third of all baskets costs one row per task.
 """
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.csv_fields import csv_fields, field_values, is_well_quoted, non_empty
 from cartwheel.functions.dates import utc_date
+from cartwheel.sources.tables import spread
 
 LINE_KEY = "line_id"
 
@@ -48,7 +51,7 @@ def parse_baskets(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     repeats kept), ``n_items`` and ``n_fields``. Empty and badly quoted lines
     are left out; a line of only commas is a basket with no items.
     """
-    source = unique_lines(lines) if dedupe else lines
+    source = unique_lines(lines) if dedupe else spread(lines)
     parsed = with_fields(source).where((F.col("line") != "") & F.col("well_quoted"))
     keep = [c for c in source.columns if c != "line"]
     return parsed.select(
@@ -66,7 +69,7 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     The filter runs before the de-duplication, so only the rare broken lines
     are shuffled.
     """
-    parsed = lines.withColumn("_fields", csv_fields("line"))
+    parsed = spread(lines).withColumn("_fields", csv_fields("line"))
     broken = parsed.where(~is_well_quoted("line", "_fields")).drop("_fields")
     return unique_lines(broken)
 
