@@ -13,13 +13,19 @@ DAY_FORMAT = "d-MMM-yy"
 DAY_SHAPE = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$"
 
 
-def parse_day(text: Column | str, fmt: str = DAY_FORMAT, shape: str | None = DAY_SHAPE) -> Column:
+def parse_day(
+    text: Column | str, fmt: str = DAY_FORMAT, shape: str | None = DAY_SHAPE, strict: bool = False
+) -> Column:
     """Parse a day string; anything malformed or impossible (31-Feb) gives null.
 
     ``shape`` guards the text before parsing, so the formatter's lenient digit
-    counts cannot accept, say, a three-digit day.
+    counts cannot accept, say, a three-digit day. With ``strict`` a text that
+    does not parse fails the query instead (under ANSI mode), for inputs that
+    must never hold bad days.
     """
     c = F.col(text) if isinstance(text, str) else text
+    if strict:
+        return F.to_date(c, fmt)
     parsed = F.try_to_date(c, fmt)
     if shape is None:
         return parsed

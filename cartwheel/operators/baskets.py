@@ -156,8 +156,8 @@ def store_daily_counts(baskets: DataFrame) -> DataFrame:
 def item_first_seen(occurrences: DataFrame) -> DataFrame:
     """Earliest ``received_at`` per item, with that basket's line and store (smallest line on ties).
 
-    A ``min`` over a struct is an ordinary partial aggregate, so copies and hot
-    items cost nothing extra and no sort is needed.
+    A ``min`` over a struct is an ordinary partial aggregate (no window), so
+    copies and hot items cost one row per task before the shuffle.
     """
     first = occurrences.groupBy("item").agg(
         F.min(F.struct("received_at", LINE_KEY, "store_id")).alias("first")

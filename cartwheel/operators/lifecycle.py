@@ -34,8 +34,9 @@ EVENT_COLUMNS = ["user_id", "period_id", "action_date", "action"]
 def current_versions(versions: DataFrame, key: str = "period_id", version: str = "updated_at") -> DataFrame:
     """The latest version of every key, all columns as they were written.
 
-    A ``max`` over a struct led by the version column is a partial aggregate:
-    no sort, no window, and copies of a version collapse for free.
+    A ``max`` over a struct led by the version column is a partial
+    aggregate keyed by ``period_id`` (no window), so copies of a version
+    collapse before the shuffle.
     """
     others = [c for c in versions.columns if c not in (key, version)]
     latest = versions.groupBy(key).agg(F.max(F.struct(version, *others)).alias("_v"))
@@ -123,6 +124,16 @@ def end_events(neighbors: DataFrame) -> DataFrame:
     )
 
 
+def union_events(neighbors: DataFrame) -> DataFrame:
+    """Start rows followed by end rows, appended by name and keeping duplicates (UNION ALL).
+
+    Gives the same rows as :func:`events`; written as two branches over one
+    neighbour frame, it is the shape to use when the branches are produced
+    separately (for example by two teams or two jobs).
+    """
+    return start_events(neighbors).unionByName(end_events(neighbors))
+
+
 def events(neighbors: DataFrame, with_order: bool = False) -> DataFrame:
     """Start and end events in one pass over the neighbours.
 

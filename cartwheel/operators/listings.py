@@ -39,9 +39,9 @@ def capacity_text(col: str = "accommodates") -> Column:
 def best_value_per_group(listings: DataFrame, group: str) -> DataFrame:
     """Per ``group``, the cheapest priced listing, ties to the highest rating, then smallest id.
 
-    A ``min`` over a struct ordered like the ranking is a partial aggregate:
-    no sort and no window, and a group with a third of all listings still
-    sends one row per task. A missing rating ranks lowest, so it maps to
+    A ``min`` over a struct ordered like the ranking is a partial aggregate
+    (no window), so a group with a third of all listings still sends one row
+    per task. A missing rating ranks lowest, so it maps to
     positive infinity in the negated rating.
     """
     rank_key = F.struct(

@@ -118,6 +118,11 @@ def lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.lifecycle_events(_periods(spark, data_dir))
 
 
+def lifecycle_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log as the union of the start branch and the Cancelled branch."""
+    return lc.union_events(lc.with_neighbors(_periods(spark, data_dir)))
+
+
 def subscription_lifecycle_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the event log as one CSV file and quarantine unparseable periods.
 

@@ -36,8 +36,8 @@ def hash_bucket(key: str, buckets: int) -> Column:
 def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest ``version`` (then greatest other values).
 
-    A partial ``max`` over a struct: no sort and no window, so a hot key costs
-    one row per task.
+    A partial ``max`` over a struct (no window), so a hot key costs one row
+    per task before the shuffle.
     """
     key = list(key)
     others = [c for c in df.columns if c not in key and c not in version]

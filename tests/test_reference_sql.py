@@ -58,6 +58,7 @@ CASES = [
     (periods.lifecycle_start_events, periods_sql.LIFECYCLE_START_EVENTS_SQL),
     (periods.lifecycle_end_events, periods_sql.LIFECYCLE_END_EVENTS_SQL),
     (periods.lifecycle_events, periods_sql.LIFECYCLE_EVENTS_SQL),
+    (periods.lifecycle_union, periods_sql.LIFECYCLE_EVENTS_SQL),
     (periods.subscription_lifecycle_report, periods_sql.LIFECYCLE_EVENTS_SQL),
     (periods.plans_as_of, periods_sql.PLANS_AS_OF_SQL),
     (periods.days_to_upgrade, periods_sql.DAYS_TO_UPGRADE_SQL),
