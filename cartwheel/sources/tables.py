@@ -84,7 +84,10 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large table arrives in many file splits and is returned unchanged; a
     table stored as one small file would otherwise be parsed by a single task.
+    Streams are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
