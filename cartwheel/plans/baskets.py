@@ -123,7 +123,8 @@ def basket_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | N
     baskets = _baskets(spark, data_dir)
     record = F.concat(F.array(F.col("line_id").cast("string")), F.col("items"))
     lines = baskets.select("business_date", csv_line(record).alias("value"))
-    lines.write.mode("overwrite").option("lineSep", "\n").partitionBy("business_date").text(output_dir)
+    balanced = lines.hint("rebalance", "business_date")
+    balanced.write.mode("overwrite").option("lineSep", "\n").partitionBy("business_date").text(output_dir)
     return read_exported_baskets(spark, output_dir)
 
 

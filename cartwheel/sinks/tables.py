@@ -46,9 +46,15 @@ def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) ->
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Overwrite exactly the partitions present in ``df``; others stay untouched."""
+    """Overwrite exactly the partitions present in ``df``; others stay untouched.
+
+    Rows are rebalanced on the partition column first: each partition gets
+    few files, and adaptive execution splits a partition that holds a large
+    share of the rows (a busy day) across several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
