@@ -172,3 +172,50 @@ SELECT store_id, date_trunc('hour', received_at) AS window_start,
        count(DISTINCT line_id) AS lines, count(DISTINCT source_file) AS files
 FROM basket_lines GROUP BY 1, 2
 """
+
+# Frequent item sets grown one item at a time (recursive CTE): each set
+# carries the ids of the baskets holding it, and an extension intersects
+# them with the new item's ids. N counts all baskets; the bound is 1% of N.
+_FREQUENT_SETS = """
+, n AS (SELECT count(*) AS n, CAST(ceil(count(*) / 100.0) AS BIGINT) AS need FROM baskets2),
+singles AS (
+  SELECT item, list(line_id ORDER BY line_id) AS tids FROM sets GROUP BY item HAVING count(*) >= (SELECT need FROM n)
+),
+fs AS (
+  SELECT [item] AS items, tids FROM singles
+  UNION ALL
+  SELECT list_append(f.items, s.item) AS items, list_intersect(f.tids, s.tids) AS tids
+  FROM fs f JOIN singles s ON s.item > f.items[len(f.items)]
+  WHERE len(list_intersect(f.tids, s.tids)) >= (SELECT need FROM n)
+),
+freq AS (SELECT items, CAST(len(tids) AS BIGINT) AS cnt FROM fs)
+"""
+
+FREQUENT_ITEMSETS_SQL = (
+    "WITH RECURSIVE "
+    + BASKET_CTES.strip()[len("WITH ") :]
+    + _FREQUENT_SETS
+    + """
+SELECT items, CAST(len(items) AS INTEGER) AS size, cnt AS baskets, cnt / (SELECT n FROM n) AS support FROM freq
+"""
+)
+
+ASSOCIATION_RULES_SQL = (
+    "WITH RECURSIVE "
+    + BASKET_CTES.strip()[len("WITH ") :]
+    + _FREQUENT_SETS
+    + """
+, split AS (
+  SELECT items, cnt, y, list_filter(items, lambda x: x <> y) AS antecedent
+  FROM (SELECT items, cnt, unnest(items) AS y FROM freq WHERE len(items) >= 2)
+)
+SELECT s.antecedent, s.y AS consequent,
+       s.cnt / (SELECT n FROM n) AS support,
+       s.cnt / a.cnt AS confidence,
+       s.cnt / a.cnt * (SELECT n FROM n) / c.cnt AS lift
+FROM split s
+JOIN freq a ON a.items = s.antecedent
+JOIN freq c ON c.items = [s.y]
+WHERE s.cnt / a.cnt >= 0.3
+"""
+)

@@ -32,6 +32,8 @@ CASES = [
     (baskets.late_basket_files, baskets_sql.LATE_BASKET_FILES_SQL),
     (baskets.item_pair_counts, baskets_sql.ITEM_PAIR_COUNTS_SQL),
     (baskets.item_similarity, baskets_sql.ITEM_SIMILARITY_SQL),
+    (baskets.frequent_itemsets, baskets_sql.FREQUENT_ITEMSETS_SQL),
+    (baskets.association_rules, baskets_sql.ASSOCIATION_RULES_SQL),
     (baskets.product_list_report, baskets_sql.PRODUCT_LIST_REPORT_SQL),
     (baskets.product_count_report, baskets_sql.PRODUCT_COUNT_REPORT_SQL),
     (baskets.top_products_report, baskets_sql.TOP_PRODUCTS_REPORT_SQL),
