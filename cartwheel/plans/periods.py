@@ -146,13 +146,18 @@ def subscription_lifecycle_report(spark: SparkSession, data_dir: str, output_dir
 def write_event_log_csv(log: DataFrame, path: str) -> None:
     """One CSV part file, header ``UserID,ActionDate,Action``, in event-log order.
 
-    The sort runs in parallel over range partitions; only reading the sorted
-    ranges into the single file is one task.
+    The sort runs in parallel over range partitions (a hot user's events are
+    spread over several ranges); only writing the sorted ranges into the
+    single file is one task.
     """
-    ordered = log.orderBy(*lc.event_log_order()).select(
-        F.col("user_id").alias("UserID"), F.col("action_date").alias("ActionDate"), F.col("action").alias("Action")
+    write_csv(
+        log.select("user_id", "action_date", "action", "period_from", "period_id", "kind"),
+        path,
+        single_file=True,
+        order=lc.event_log_order(),
+        headers={"user_id": "UserID", "action_date": "ActionDate", "action": "Action"},
+        keep=["user_id", "action_date", "action"],
     )
-    write_csv(ordered.coalesce(1), path)
 
 
 def plans_as_of(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2024, 6, 30)) -> DataFrame:

@@ -13,11 +13,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.session import materialize
+
 
 def _single(df: DataFrame, order: Sequence[Column | str] | None) -> DataFrame:
-    # Sort in parallel by range, then read the sorted ranges in order from one task.
-    ordered = df.orderBy(*order) if order else df
-    return ordered.coalesce(1)
+    """Rows funnelled into one partition, in ``order`` when given.
+
+    The sort runs in parallel over range partitions and is checkpointed; the
+    one remaining task only streams the sorted ranges, in order, into the file.
+    """
+    if not order:
+        return df.coalesce(1)
+    return materialize(df.orderBy(*order)).coalesce(1)
 
 
 def write_csv(
@@ -26,16 +33,19 @@ def write_csv(
     headers: Mapping[str, str] | None = None,
     single_file: bool = False,
     order: Sequence[Column | str] | None = None,
+    keep: Sequence[str] | None = None,
 ) -> None:
     """CSV with a header row; ``headers`` maps column names to printed labels.
 
-    Leading and trailing spaces in values are kept (Spark trims them by default).
+    ``order`` may use columns that are not written; ``keep`` names the
+    written ones (all columns by default). Leading and trailing spaces in
+    values are kept (Spark trims them by default).
     """
-    out = df.select(*[F.col(c).alias((headers or {}).get(c, c)) for c in df.columns])
     if single_file:
-        out = _single(out, order)
+        df = _single(df, order)
     elif order:
-        out = out.sortWithinPartitions(*order)
+        df = df.sortWithinPartitions(*order)
+    out = df.select(*[F.col(c).alias((headers or {}).get(c, c)) for c in (keep or df.columns)])
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -69,11 +79,6 @@ def write_lines(
     order: Sequence[Column | str] | None = None,
 ) -> None:
     """Format each row with ``template`` and write the lines as UTF-8 text."""
-    if single_file and order:
-        df = df.orderBy(*order)
-        lines = format_lines(df, template, columns).coalesce(1)
-    else:
-        lines = format_lines(df, template, columns)
-        if single_file:
-            lines = lines.coalesce(1)
-    lines.write.mode("overwrite").text(path)
+    if single_file:
+        df = _single(df, order)
+    format_lines(df, template, columns).write.mode("overwrite").text(path)

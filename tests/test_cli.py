@@ -7,6 +7,9 @@ import os
 import subprocess
 import sys
 
+from cartwheel.operators import lifecycle as lc
+from cartwheel.plans import periods
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -22,7 +25,7 @@ def run_cli(*args):
     )
 
 
-def test_lifecycle_report_file(small_dir, tmp_dir):
+def test_lifecycle_report_file(spark, small_dir, tmp_dir):
     out = os.path.join(tmp_dir, "report")
     done = run_cli("subscription_lifecycle_report", "--input", small_dir, "--output", out)
     assert done.returncode == 0, done.stderr[-2000:]
@@ -31,8 +34,12 @@ def test_lifecycle_report_file(small_dir, tmp_dir):
     with open(parts[0], encoding="utf-8") as fh:
         lines = fh.read().splitlines()
     assert lines[0] == "UserID,ActionDate,Action"
-    keys = [(int(line.split(",")[0]), line.split(",")[1]) for line in lines[1:]]
-    assert keys == sorted(keys)
+    log = lc.events(lc.with_neighbors(periods._periods(spark, small_dir)), with_order=True)
+    expected = [
+        f"{r.user_id},{r.action_date},{r.action if r.action is not None else ''}"
+        for r in sorted(log.collect(), key=lambda r: (r.user_id, r.action_date, r.period_from, r.period_id, r.kind))
+    ]
+    assert lines[1:] == expected
     assert glob.glob(os.path.join(out, "quarantine", "*.parquet"))
 
 
