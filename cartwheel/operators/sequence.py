@@ -12,8 +12,8 @@ example, the day of the start date) and works at two levels:
 3. the rows join their own bucket's summary and a window over (key, bucket)
    supplies in-bucket neighbours, falling back to the summary at the edges.
 
-Only the bucket summaries are shuffled per key; rows are shuffled once, on
-(key, bucket).
+Rows are shuffled once, on (key, bucket); only the bucket summaries are
+shuffled per key.
 """
 
 from __future__ import annotations
@@ -40,7 +40,9 @@ def adjacent(
     order = list(order)
     carried = list(dict.fromkeys([*prev, *nxt]))
     row = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"v_{c}") for c in carried])
-    tagged = df.withColumn("_bucket", bucket)
+    # One exchange of the rows by (key, bucket) serves the bucket summaries,
+    # the join with their edges and the in-bucket window alike.
+    tagged = df.withColumn("_bucket", bucket).repartition(key, "_bucket")
 
     summary = tagged.groupBy(key, "_bucket").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
     across = Window.partitionBy(key).orderBy("_bucket")
@@ -89,7 +91,7 @@ def carry_forward(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
     window over bucket summaries (at most one per bucket per key).
     """
     order = list(order)
-    tagged = df.withColumns({"_bucket": bucket, "_v": value})
+    tagged = df.withColumns({"_bucket": bucket, "_v": value}).repartition(key, "_bucket")
     last_in_bucket = F.max(F.when(F.col("_v").isNotNull(), F.struct(*[F.col(c) for c in order], F.col("_v").alias("v"))))
     summary = tagged.groupBy(key, "_bucket").agg(last_in_bucket.alias("_last"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
