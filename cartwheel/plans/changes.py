@@ -19,7 +19,7 @@ from cartwheel.operators import changes as ch
 from cartwheel.operators import lifecycle as lc
 from cartwheel.operators import sketches as sk
 from cartwheel.session import materialize, scratch_path, table_path
-from cartwheel.sinks.tables import hash_bucket, merge_latest
+from cartwheel.sinks.tables import hash_bucket, merge_latest, table_buckets
 from cartwheel.sources.tables import read_plan_changes, read_plan_periods
 
 CHANGE_BUCKETS = 64
@@ -45,7 +45,7 @@ def periods_from_changes(spark: SparkSession, data_dir: str, table_dir: str | No
 def write_change_periods(spark: SparkSession, periods: DataFrame, table_dir: str) -> None:
     """Merge periods into the table at ``table_dir`` by ``change_id`` (a re-derived period replaces the old one)."""
     batch = periods.withColumn("_version", F.current_timestamp()).withColumn(
-        "bucket", hash_bucket("change_id", CHANGE_BUCKETS)
+        "bucket", hash_bucket("change_id", table_buckets(spark, CHANGE_BUCKETS))
     )
     merge_latest(spark, table_dir, batch, key=["change_id"], version=["_version"], partition_by="bucket")
 

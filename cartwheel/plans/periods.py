@@ -20,7 +20,7 @@ from cartwheel.operators.joins import join_small
 from cartwheel.operators.sequence import carry_forward
 from cartwheel.session import materialize, scratch_path, table_path
 from cartwheel.sinks.files import write_csv
-from cartwheel.sinks.tables import hash_bucket, merge_latest
+from cartwheel.sinks.tables import hash_bucket, merge_latest, table_buckets
 from cartwheel.sources.tables import read_plan_catalog, read_plan_periods
 
 PERIOD_BUCKETS = 64
@@ -62,7 +62,7 @@ def upsert_periods(spark: SparkSession, versions: DataFrame, table_dir: str, buc
     ``user_id`` keeps all periods of a user in one bucket, so per-user
     recomputation reads only the buckets of the users it touches.
     """
-    batch = versions.withColumn("bucket", hash_bucket(bucket_by, PERIOD_BUCKETS))
+    batch = versions.withColumn("bucket", hash_bucket(bucket_by, table_buckets(spark, PERIOD_BUCKETS)))
     merge_latest(spark, table_dir, batch, key=["period_id"], version=["updated_at"], partition_by="bucket")
 
 

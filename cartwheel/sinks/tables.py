@@ -28,6 +28,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+BUCKETS_SETTING = "spark.cartwheel.tableBuckets"
+
+
+def table_buckets(spark: SparkSession, default: int = 64) -> int:
+    """Hash buckets per keyed table, from the session setting ``spark.cartwheel.tableBuckets``.
+
+    A merge rewrites every bucket its batch touches, so size buckets to a few
+    hundred megabytes each: more buckets for bigger tables. The count is
+    part of a table's layout, so keep it fixed for the life of a table.
+    """
+    return int(spark.conf.get(BUCKETS_SETTING, str(default)))
+
+
 def hash_bucket(key: str, buckets: int) -> Column:
     """Stable bucket number of a key, for tables keyed by an id."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")

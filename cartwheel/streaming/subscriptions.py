@@ -17,15 +17,20 @@ from cartwheel.operators import changes as ch
 from cartwheel.operators import lifecycle as lc
 from cartwheel.plans.periods import PERIOD_BUCKETS, read_periods_table, upsert_periods
 from cartwheel.session import scratch_path
-from cartwheel.sinks.tables import hash_bucket, merge_latest, replace_groups
+from cartwheel.sinks.tables import hash_bucket, merge_latest, replace_groups, table_buckets
 from cartwheel.sources.tables import PLAN_CHANGES_SCHEMA, PLAN_PERIODS_SCHEMA
 from cartwheel.streaming.runner import read_stream, run_to_end
 
 USER_BUCKETS = PERIOD_BUCKETS
 
 
+def _buckets(spark: SparkSession) -> int:
+    return table_buckets(spark, USER_BUCKETS)
+
+
 def _touched_users(batch: DataFrame) -> DataFrame:
-    return batch.select("user_id").distinct().withColumn("bucket", hash_bucket("user_id", USER_BUCKETS))
+    buckets = _buckets(batch.sparkSession)
+    return batch.select("user_id").distinct().withColumn("bucket", hash_bucket("user_id", buckets))
 
 
 def _rows_of(spark: SparkSession, table: str, users: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def streaming_lifecycle_events(
         users = _touched_users(batch)
         current = _rows_of(spark, periods_table, users).drop("bucket")
         events = lc.lifecycle_events(lc.valid_periods(current))
-        fresh = events.withColumn("bucket", hash_bucket("user_id", USER_BUCKETS))
+        fresh = events.withColumn("bucket", hash_bucket("user_id", _buckets(spark)))
         replace_groups(spark, events_table, fresh, users, ["user_id"], "bucket")
 
     run_to_end(versions, process, f"{output_dir}/checkpoint")
@@ -78,11 +83,11 @@ def _change_stream(spark: SparkSession, data_dir: str, output_dir: str, derive,
     changes = read_stream(spark, data_dir, PLAN_CHANGES_SCHEMA, "plan_changes", files_per_trigger)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("bucket", hash_bucket("user_id", USER_BUCKETS))
+        rows = batch.withColumn("bucket", hash_bucket("user_id", _buckets(spark)))
         merge_latest(spark, changes_table, rows, key=["change_id"], version=["recorded_at"], partition_by="bucket")
         users = _touched_users(batch)
         history = _rows_of(spark, changes_table, users).drop("bucket")
-        fresh = derive(ch.kept_changes(history)).withColumn("bucket", hash_bucket("user_id", USER_BUCKETS))
+        fresh = derive(ch.kept_changes(history)).withColumn("bucket", hash_bucket("user_id", _buckets(spark)))
         replace_groups(spark, out_table, fresh, users, ["user_id"], "bucket")
 
     run_to_end(changes, process, f"{output_dir}/checkpoint")
