@@ -228,6 +228,11 @@ def item_similarity(spark: SparkSession, data_dir: str, min_both: int = 20) -> D
     return its.similarity(its.item_sets(_baskets(spark, data_dir)), min_both)
 
 
+def item_pair_lift(spark: SparkSession, data_dir: str, min_both: int = 20) -> DataFrame:
+    """Lift of item pairs sharing at least ``min_both`` baskets, for ranking cross-sell pairs."""
+    return its.pair_lift(materialize(its.item_sets(_baskets(spark, data_dir))), min_both)
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
     """Item sets found together in at least ``min_support`` of all baskets."""
     sets = materialize(its.item_sets(_baskets(spark, data_dir)))

@@ -219,3 +219,18 @@ JOIN freq c ON c.items = [s.y]
 WHERE s.cnt / a.cnt >= 0.3
 """
 )
+
+ITEM_PAIR_LIFT_SQL = (
+    BASKET_CTES
+    + """
+, n AS (SELECT item, count(*) AS n FROM sets GROUP BY item),
+total AS (SELECT count(*) AS t FROM baskets2),
+pairs AS (
+  SELECT a.item AS item_a, b.item AS item_b, count(*) AS both_
+  FROM sets a JOIN sets b ON a.line_id = b.line_id AND a.item < b.item
+  GROUP BY 1, 2 HAVING count(*) >= 20
+)
+SELECT item_a, item_b, both_ AS both, both_ * (SELECT t FROM total) / (na.n * nb.n) AS lift
+FROM pairs JOIN n na ON na.item = item_a JOIN n nb ON nb.item = item_b
+"""
+)

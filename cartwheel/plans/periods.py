@@ -269,6 +269,32 @@ def monthly_plan_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations in each month over the subscribers active at its start, all 36 months.
+
+    ``subscribers`` counts distinct users with an active period on the first
+    day of the month, ``cancellations`` the Cancelled events dated in the
+    month, and ``churn_rate`` their ratio (null when nobody was active).
+    """
+    periods = _periods(spark, data_dir)
+    active = _active_months(periods).groupBy("month").agg(F.count_distinct("user_id").alias("subscribers"))
+    cancelled = (
+        lc.end_events(lc.with_neighbors(periods))
+        .groupBy(F.trunc("action_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("cancellations"))
+    )
+    months = spark.createDataFrame([(m,) for m in month_range(FIRST_MONTH, LAST_MONTH)], "month date")
+    joined = months.join(active, "month", "left").join(cancelled, "month", "left")
+    subscribers = F.coalesce("subscribers", F.lit(0)).cast("long")
+    cancellations = F.coalesce("cancellations", F.lit(0)).cast("long")
+    return joined.select(
+        "month",
+        subscribers.alias("subscribers"),
+        cancellations.alias("cancellations"),
+        F.when(subscribers > 0, cancellations / subscribers).alias("churn_rate"),
+    )
+
+
 def overlapping_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods starting before the previous period of the same user has ended."""
     nb = lc.with_neighbors(_periods(spark, data_dir))

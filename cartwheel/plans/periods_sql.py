@@ -199,3 +199,21 @@ SELECT user_id,
 FROM events GROUP BY user_id
 """
 )
+
+MONTHLY_CHURN_RATE_SQL = (
+    PERIOD_CTES
+    + """
+, act AS (
+  SELECT month, count(DISTINCT user_id) AS subscribers
+  FROM months JOIN periods ON from_date <= month AND (to_date IS NULL OR to_date >= month)
+  GROUP BY month
+),
+can AS (
+  SELECT CAST(date_trunc('month', action_date) AS DATE) AS month, count(*) AS cancellations
+  FROM events WHERE kind = 1 GROUP BY 1
+)
+SELECT m.month, coalesce(a.subscribers, 0) AS subscribers, coalesce(c.cancellations, 0) AS cancellations,
+       CASE WHEN coalesce(a.subscribers, 0) > 0 THEN coalesce(c.cancellations, 0) / a.subscribers END AS churn_rate
+FROM months m LEFT JOIN act a ON a.month = m.month LEFT JOIN can c ON c.month = m.month
+"""
+)

@@ -32,6 +32,7 @@ CASES = [
     (baskets.late_basket_files, baskets_sql.LATE_BASKET_FILES_SQL),
     (baskets.item_pair_counts, baskets_sql.ITEM_PAIR_COUNTS_SQL),
     (baskets.item_similarity, baskets_sql.ITEM_SIMILARITY_SQL),
+    (baskets.item_pair_lift, baskets_sql.ITEM_PAIR_LIFT_SQL),
     (baskets.frequent_itemsets, baskets_sql.FREQUENT_ITEMSETS_SQL),
     (baskets.association_rules, baskets_sql.ASSOCIATION_RULES_SQL),
     (baskets.product_list_report, baskets_sql.PRODUCT_LIST_REPORT_SQL),
@@ -69,6 +70,7 @@ CASES = [
     (periods.monthly_lifecycle_counts, periods_sql.MONTHLY_LIFECYCLE_COUNTS_SQL),
     (periods.active_subscribers_by_month, periods_sql.ACTIVE_SUBSCRIBERS_BY_MONTH_SQL),
     (periods.monthly_plan_revenue, periods_sql.MONTHLY_PLAN_REVENUE_SQL),
+    (periods.monthly_churn_rate, periods_sql.MONTHLY_CHURN_RATE_SQL),
     (periods.overlapping_periods, periods_sql.OVERLAPPING_PERIODS_SQL),
     (periods.winbacks_by_month, periods_sql.WINBACKS_BY_MONTH_SQL),
     (periods.user_latest_status, periods_sql.USER_LATEST_STATUS_SQL),
