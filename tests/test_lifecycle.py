@@ -164,3 +164,39 @@ def test_one_window_pass_for_both_event_kinds(spark):
     plan = lc.lifecycle_events(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Generate") == 1
+
+
+def test_hot_user_spreads_over_tasks(spark):
+    """A user holding a third of all periods is not funnelled into one task."""
+    rows, pid = [], 0
+    for day in range(300):
+        for _ in range(5):
+            pid += 1
+            start = dt.date(2022, 1, 1) + dt.timedelta(days=day)
+            rows.append((1, pid, start, start + dt.timedelta(days=3), "Basic"))
+    for user in range(2, 600):
+        for k in range(5):
+            pid += 1
+            start = dt.date(2022, 1, 1) + dt.timedelta(days=k * 40)
+            rows.append((user, pid, start, None, "Premium"))
+    df = spark.createDataFrame(rows, "user_id long, period_id long, from_date date, to_date date, plan string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        nb = lc.with_neighbors(df)
+        single = adjacent_single_window(df, "user_id", ["from_date", "period_id"], prev=["period_id"])
+        # The partition id is taken before filtering, so the filter cannot move below the windows,
+        # and a window column is aggregated, so the windows are not pruned away.
+        tasks, single_tasks = (
+            len(
+                out.select("user_id", "prev_period_id", F.spark_partition_id().alias("p"))
+                .where("user_id = 1")
+                .groupBy("p")
+                .agg(F.max("prev_period_id"))
+                .collect()
+            )
+            for out in (nb, single)
+        )
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert single_tasks == 1
+    assert tasks >= 6
