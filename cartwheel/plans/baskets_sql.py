@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the basket jobs.
+"""Expected results of the basket jobs, stated as SQL (DuckDB dialect).
 
 Written independently of the Spark code: copies are removed with a
 row-number window, fields come from the same CSV field pattern under RE2, and

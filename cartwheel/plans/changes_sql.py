@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the plan change log jobs."""
+"""Expected results of the plan change log jobs, stated as SQL (DuckDB dialect)."""
 
 from __future__ import annotations
 

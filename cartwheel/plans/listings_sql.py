@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listing jobs."""
+"""Expected results of the listing jobs, stated as SQL (DuckDB dialect)."""
 
 from __future__ import annotations
 

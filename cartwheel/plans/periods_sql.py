@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the period-based jobs.
+"""Expected results of the period-based jobs, stated as SQL (DuckDB dialect).
 
 Each constant states what one job returns as plain SQL over the raw tables,
 written independently of the Spark code: a row-number window picks current

@@ -43,7 +43,7 @@ def lines_frame(spark, texts, store=1, copies=()):
 
 
 def python_fields(line: str):
-    """Reference splitter used by these tests: the csv module's reading of one record."""
+    """Independent splitter for comparison: the csv module's reading of one record."""
     import csv
 
     return next(csv.reader([line], strict=True)) if line else [""]

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly the statement's rows.
+"""Every job with an expected-result SQL statement returns exactly the statement's rows.
 
 Runs on the smallest scale and on the odd tables (nulls, repeated rows and
 repeated keys), comparing column names and the multiset of rows.
@@ -86,7 +86,7 @@ def data_dir(request, test_data_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, data_dir, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, job, sql):
     df = job(spark, data_dir)
     cols, expected = sql_rows(duck_connection(data_dir), sql)
     assert df.columns == cols
