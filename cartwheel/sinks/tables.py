@@ -86,17 +86,17 @@ def merge_latest(
 
     Only partitions the batch touches are read and rewritten. Their distinct
     values (days or buckets) are few by construction, so they are broadcast to
-    prune the scan. The merged rows are checkpointed before the overwrite so
-    the write never reads the files it replaces.
+    prune the scan. When existing rows are read, the merged rows are
+    checkpointed before the overwrite so the write never reads the files it
+    replaces.
     """
     batch = batch.select(*batch.columns)
     if table_exists(spark, path):
         touched = batch.select(partition_by).distinct()
         existing = spark.read.parquet(path).join(F.broadcast(touched), partition_by, "left_semi")
-        combined = existing.select(*batch.columns).unionByName(batch)
+        merged = materialize(latest_per_key(existing.select(*batch.columns).unionByName(batch), key, version))
     else:
-        combined = batch
-    merged = materialize(latest_per_key(combined, key, version))
+        merged = latest_per_key(batch, key, version)
     replace_partitions(merged, path, partition_by)
 
 
@@ -118,7 +118,7 @@ def replace_groups(
             .join(F.broadcast(touched), partition_by, "left_semi")
             .join(affected.select(*group).distinct(), group, "left_anti")
         )
-        combined = existing.select(*fresh.columns).unionByName(fresh)
+        combined = materialize(existing.select(*fresh.columns).unionByName(fresh))
     else:
         combined = fresh
-    replace_partitions(materialize(combined), path, partition_by)
+    replace_partitions(combined, path, partition_by)

@@ -128,8 +128,10 @@ def streaming_store_daily_counts(
             .join(F.broadcast(days), "business_date", "left_semi")
             .join(affected, ["store_id", "business_date"], "left_semi")
         )
-        fresh = bk.store_daily_counts(baskets)
-        replace_groups(spark, table, fresh, affected, ["store_id", "business_date"], "business_date")
+        # The counts table is small (stores x days), so it is partitioned by month.
+        fresh = bk.store_daily_counts(baskets).withColumn("month", F.trunc("business_date", "month"))
+        touched = affected.withColumn("month", F.trunc("business_date", "month"))
+        replace_groups(spark, table, fresh, touched, ["store_id", "business_date"], "month")
 
     run_to_end(lines, process, f"{output_dir}/checkpoint")
     return spark.read.parquet(table).select("store_id", "business_date", "baskets", "items", "distinct_items")
