@@ -18,7 +18,7 @@ from cartwheel.operators import listings as ls
 from cartwheel.operators import sketches as sk
 from cartwheel.session import materialize, scratch_path, table_path
 from cartwheel.sinks.files import write_csv, write_text
-from cartwheel.sources.tables import LISTINGS_SCHEMA, read_listings
+from cartwheel.sources.tables import read_listings, read_table
 
 PRICE_QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
 
@@ -27,6 +27,11 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_listings(spark, table_path(data_dir, "listings"))
 
 
+def _as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scrape with the schema stored in its files, every column unchanged."""
+    return read_table(spark, table_path(data_dir, "listings"))
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ls.unique_listings(_raw(spark, data_dir))
 
@@ -38,10 +43,10 @@ def listings_ingest(spark: SparkSession, data_dir: str, table_dir: str | None =
     lookups by id skip most files through Parquet min/max statistics.
     """
     table_dir = table_dir or scratch_path(spark, "listings-table")
-    unique = _listings(spark, data_dir)
+    unique = ls.unique_listings(_as_stored(spark, data_dir))
     clustered = unique.repartitionByRange("listing_id").sortWithinPartitions("listing_id")
     clustered.write.mode("overwrite").parquet(table_dir)
-    return spark.read.schema(LISTINGS_SCHEMA).parquet(table_dir)
+    return spark.read.parquet(table_dir)
 
 
 def listings_load_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -50,7 +55,7 @@ def listings_load_preview(spark: SparkSession, data_dir: str, n: int = 20) -> Da
     ``dense_rank`` keeps copies together while Spark limits each task to the
     first ``n`` ids before the single-partition step.
     """
-    raw = _raw(spark, data_dir)
+    raw = _as_stored(spark, data_dir)
     ranked = raw.withColumn("_r", F.dense_rank().over(Window.orderBy("listing_id"))).where(F.col("_r") <= n)
     return ls.unique_listings(ranked.drop("_r"))
 
