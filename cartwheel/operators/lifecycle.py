@@ -70,11 +70,12 @@ def quarantined_periods(current: DataFrame) -> DataFrame:
     return parsed.select("period_id", "user_id", "from_date", "to_date")
 
 
-def with_neighbors(periods: DataFrame, ranks: dict[str, int] = PLAN_RANKS) -> DataFrame:
+def with_neighbors(periods: DataFrame, ranks: dict[str, int] = PLAN_RANKS, keep_bucket: bool = False) -> DataFrame:
     """Add ``plan_rank`` and the adjacent periods' fields.
 
     Adds ``prev_period_id``, ``prev_to_date``, ``prev_plan_rank``,
-    ``prev_plan``, ``next_from_date``, ``has_prev`` and ``has_next``.
+    ``prev_plan``, ``next_from_date``, ``has_prev`` and ``has_next`` (and the
+    day bucket with ``keep_bucket``, for a following carry-forward pass).
     """
     ranked = periods.withColumn("plan_rank", plan_rank("plan", ranks))
     return adjacent(
@@ -84,6 +85,7 @@ def with_neighbors(periods: DataFrame, ranks: dict[str, int] = PLAN_RANKS) -> Da
         bucket=F.col("from_date"),
         prev=["period_id", "to_date", "plan_rank", "plan"],
         nxt=["from_date"],
+        keep_bucket=keep_bucket,
     )
 
 

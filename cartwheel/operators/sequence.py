@@ -31,11 +31,15 @@ def adjacent(
     bucket: Column,
     prev: Sequence[str] = (),
     nxt: Sequence[str] = (),
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>`` / ``next_<c>`` and ``has_prev`` / ``has_next`` by ``order`` within ``key``.
 
     ``order`` must be unique within a key and free of nulls, and ``bucket``
     must never decrease along ``order`` (a day of the first order column does).
+    With ``keep_bucket`` the ``_bucket`` column stays, so a following
+    :func:`carry_forward` with ``bucket=None`` reuses this pass's partitioning
+    instead of shuffling the rows again.
     """
     order = list(order)
     carried = list(dict.fromkeys([*prev, *nxt]))
@@ -64,7 +68,8 @@ def adjacent(
         cols[f"next_{c}"] = F.when(last_in_bucket, F.col(f"_after.v_{c}")).otherwise(F.lead(c).over(within))
     cols["has_prev"] = ~first_in_bucket | F.col("_before").isNotNull()
     cols["has_next"] = ~last_in_bucket | F.col("_after").isNotNull()
-    return joined.withColumns(cols).drop("_bucket", "_before", "_after")
+    out = joined.withColumns(cols).drop("_before", "_after")
+    return out if keep_bucket else out.drop("_bucket")
 
 
 def adjacent_single_window(
@@ -83,15 +88,23 @@ def adjacent_single_window(
     return df.withColumns(cols)
 
 
-def carry_forward(df: DataFrame, key: str, order: Sequence[str], bucket: Column, value: Column, out: str) -> DataFrame:
+def carry_forward(
+    df: DataFrame, key: str, order: Sequence[str], bucket: Column | None, value: Column, out: str
+) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at or before each row, by ``order`` within ``key``.
 
     Two levels, like :func:`adjacent`: a running ``last`` inside each
     (key, bucket), and the last non-null value of all earlier buckets from a
-    window over bucket summaries (at most one per bucket per key).
+    window over bucket summaries (at most one per bucket per key). With
+    ``bucket=None`` the rows must carry ``_bucket`` from
+    ``adjacent(..., keep_bucket=True)`` and keep its partitioning, so only the
+    bucket summaries are shuffled.
     """
     order = list(order)
-    tagged = df.withColumns({"_bucket": bucket, "_v": value}).repartition(key, "_bucket")
+    if bucket is None:
+        tagged = df.withColumn("_v", value)
+    else:
+        tagged = df.withColumns({"_bucket": bucket, "_v": value}).repartition(key, "_bucket")
     last_in_bucket = F.max(F.when(F.col("_v").isNotNull(), F.struct(*[F.col(c) for c in order], F.col("_v").alias("v"))))
     summary = tagged.groupBy(key, "_bucket").agg(last_in_bucket.alias("_last"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -40,8 +40,8 @@ def _periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.valid_periods(_current(spark, data_dir))
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lc.classified(lc.with_neighbors(_periods(spark, data_dir)))
+def _classified(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
+    return lc.classified(lc.with_neighbors(_periods(spark, data_dir), keep_bucket=keep_bucket))
 
 
 def current_periods(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -169,11 +169,9 @@ def plans_as_of(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2024,
 
 def days_to_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every Upgraded start, the days since its subscription's Subscribed start."""
-    cls = _classified(spark, data_dir)
+    cls = _classified(spark, data_dir, keep_bucket=True)
     subscribed_from = F.when(F.col("start_action") == "Subscribed", F.col("from_date"))
-    carried = carry_forward(
-        cls, "user_id", ["from_date", "period_id"], F.col("from_date"), subscribed_from, "subscribed_on"
-    )
+    carried = carry_forward(cls, "user_id", ["from_date", "period_id"], None, subscribed_from, "subscribed_on")
     return carried.where(F.col("start_action") == "Upgraded").select(
         "user_id",
         "period_id",
@@ -185,9 +183,9 @@ def days_to_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per continuous subscription, from its Subscribed start to before the next one."""
-    cls = _classified(spark, data_dir)
+    cls = _classified(spark, data_dir, keep_bucket=True)
     spell_start = F.when(F.col("start_action") == "Subscribed", F.col("period_id"))
-    spelled = carry_forward(cls, "user_id", ["from_date", "period_id"], F.col("from_date"), spell_start, "spell")
+    spelled = carry_forward(cls, "user_id", ["from_date", "period_id"], None, spell_start, "spell")
     spells = spelled.groupBy("user_id", "spell").agg(
         F.min(F.struct("from_date", "period_id")).alias("first"),
         F.count(F.lit(1)).cast("int").alias("periods"),

@@ -200,3 +200,16 @@ def test_hot_user_spreads_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert single_tasks == 1
     assert tasks >= 6
+
+
+def test_carry_forward_after_adjacent_reuses_buckets(spark):
+    df = spark.createDataFrame(random_periods(6), "user_id long, period_id long, from_date date, to_date date, plan string")
+    nb = adjacent(df, "user_id", ["from_date", "period_id"], F.col("from_date"), prev=["plan"], keep_bucket=True)
+    value = F.when(F.col("prev_plan") == "Basic", F.col("period_id"))
+    got = carry_forward(nb, "user_id", ["from_date", "period_id"], None, value, "last")
+    assert "_bucket" not in got.columns
+    w = Window.partitionBy("user_id").orderBy("from_date", "period_id")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    brute = df.withColumn("prev_plan", F.lag("plan").over(w))
+    expected = brute.withColumn("last", F.last(F.when(F.col("prev_plan") == "Basic", F.col("period_id")), ignorenulls=True).over(running))
+    assert sorted(got.select("period_id", "last").collect()) == sorted(expected.select("period_id", "last").collect())
