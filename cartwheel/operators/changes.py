@@ -25,14 +25,19 @@ def unique_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def kept_changes(changes: DataFrame) -> DataFrame:
-    """Changes that alter the plan, with ``prev_plan`` (the plan before them; null for none)."""
+def kept_changes(changes: DataFrame, keep_bucket: bool = False) -> DataFrame:
+    """Changes that alter the plan, with ``prev_plan`` (the plan before them; null for none).
+
+    With ``keep_bucket`` the day bucket stays, so :func:`change_periods`
+    reuses this pass's partitioning.
+    """
     nb = adjacent(
         changes.select("user_id", "change_id", "changed_at", "plan"),
         key="user_id",
         order=ORDER,
         bucket=utc_date("changed_at"),
         prev=["plan"],
+        keep_bucket=keep_bucket,
     )
     return nb.where(~F.col("plan").eqNullSafe(F.col("prev_plan"))).drop("has_prev", "has_next")
 
@@ -57,7 +62,8 @@ def change_events(kept: DataFrame, ranks: dict[str, int] = PLAN_RANKS) -> DataFr
 
 def change_periods(kept: DataFrame) -> DataFrame:
     """Type-2 periods: each kept change with a plan runs until the user's next kept change."""
-    nb = adjacent(kept, key="user_id", order=ORDER, bucket=utc_date("changed_at"), nxt=["changed_at"])
+    bucket = None if "_bucket" in kept.columns else utc_date("changed_at")
+    nb = adjacent(kept.drop("prev_plan"), key="user_id", order=ORDER, bucket=bucket, nxt=["changed_at"])
     return nb.where(F.col("plan").isNotNull()).select(
         "user_id",
         "change_id",

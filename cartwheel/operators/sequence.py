@@ -28,7 +28,7 @@ def adjacent(
     df: DataFrame,
     key: str,
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     prev: Sequence[str] = (),
     nxt: Sequence[str] = (),
     keep_bucket: bool = False,
@@ -37,16 +37,20 @@ def adjacent(
 
     ``order`` must be unique within a key and free of nulls, and ``bucket``
     must never decrease along ``order`` (a day of the first order column does).
-    With ``keep_bucket`` the ``_bucket`` column stays, so a following
-    :func:`carry_forward` with ``bucket=None`` reuses this pass's partitioning
-    instead of shuffling the rows again.
+    With ``keep_bucket`` the ``_bucket`` column stays, so a following pass
+    (this one or :func:`carry_forward`) with ``bucket=None`` reuses the
+    partitioning instead of shuffling the rows again; filtering rows in
+    between keeps it.
     """
     order = list(order)
     carried = list(dict.fromkeys([*prev, *nxt]))
     row = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"v_{c}") for c in carried])
     # One exchange of the rows by (key, bucket) serves the bucket summaries,
     # the join with their edges and the in-bucket window alike.
-    tagged = df.withColumn("_bucket", bucket).repartition(key, "_bucket")
+    if bucket is None:
+        tagged = df
+    else:
+        tagged = df.withColumn("_bucket", bucket).repartition(key, "_bucket")
 
     summary = tagged.groupBy(key, "_bucket").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
     across = Window.partitionBy(key).orderBy("_bucket")

@@ -37,7 +37,7 @@ def lifecycle_events_from_changes(spark: SparkSession, data_dir: str) -> DataFra
 def periods_from_changes(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Type-2 plan periods from the change log, written as a table keyed by ``change_id``."""
     table_dir = table_dir or scratch_path(spark, "change-periods")
-    periods = ch.change_periods(ch.kept_changes(_changes(spark, data_dir)))
+    periods = ch.change_periods(ch.kept_changes(_changes(spark, data_dir), keep_bucket=True))
     write_change_periods(spark, periods, table_dir)
     return read_change_periods(spark, table_dir)
 
