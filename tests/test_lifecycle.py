@@ -213,3 +213,14 @@ def test_carry_forward_after_adjacent_reuses_buckets(spark):
     brute = df.withColumn("prev_plan", F.lag("plan").over(w))
     expected = brute.withColumn("last", F.last(F.when(F.col("prev_plan") == "Basic", F.col("period_id")), ignorenulls=True).over(running))
     assert sorted(got.select("period_id", "last").collect()) == sorted(expected.select("period_id", "last").collect())
+
+
+def test_strict_day_parsing_fails_on_bad_text(spark):
+    good = spark.createDataFrame([("5-Jan-22",)], "s string").select(parse_day("s", strict=True).alias("d"))
+    assert good.first().d == dt.date(2022, 1, 5)
+    bad = spark.createDataFrame([("31-Feb-22",)], "s string").select(parse_day("s", strict=True).alias("d"))
+    if spark.conf.get("spark.sql.ansi.enabled") == "true":
+        with pytest.raises(Exception):
+            bad.collect()
+    else:
+        assert bad.first().d is None
