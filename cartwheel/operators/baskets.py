@@ -174,10 +174,13 @@ def late_files(lines: DataFrame, min_days: int = 3) -> DataFrame:
     """Delivered files whose first line arrived ``min_days`` or more after their trading day.
 
     ``lines`` counts distinct line ids, so copies need no de-duplication pass.
+    Grouping by line first and then by file counts them without the row
+    doubling Spark uses to mix a distinct count with other aggregates.
     """
     keys = ["source_file", "store_id", "business_date"]
-    files = lines.groupBy(*keys).agg(
-        F.count_distinct(LINE_KEY).alias("lines"), F.min("received_at").alias("first_received_at")
+    per_line = lines.groupBy(*keys, LINE_KEY).agg(F.min("received_at").alias("received_at"))
+    files = per_line.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("received_at").alias("first_received_at")
     )
     late = files.withColumn(
         "late_days",

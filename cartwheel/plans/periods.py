@@ -309,9 +309,10 @@ def winbacks_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribed starts of users who had an earlier period, per month."""
     cls = _classified(spark, data_dir)
     back = cls.where((F.col("start_action") == "Subscribed") & F.col("has_prev"))
-    return back.groupBy(F.trunc("from_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("winbacks"), F.count_distinct("user_id").alias("users")
+    per_user = back.groupBy(F.trunc("from_date", "month").alias("month"), "user_id").agg(
+        F.count(F.lit(1)).alias("n")
     )
+    return per_user.groupBy("month").agg(F.sum("n").alias("winbacks"), F.count(F.lit(1)).alias("users"))
 
 
 def user_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
