@@ -126,3 +126,26 @@ def test_change_streams_place_late_changes(spark, tmp_dir):
         2: "Upgraded",
         4: "Cancelled",
     }
+
+
+def test_runner_continuous_mode(spark, tmp_dir):
+    """The runner's continuous trigger processes files as they land and stops cleanly."""
+    from cartwheel.streaming.runner import read_stream, start
+
+    landing = os.path.join(tmp_dir, "landing")
+    day = dt.date(2024, 3, 1)
+    land(spark, landing, "basket_lines", 1, basket_rows(1, ["tea,jam", "rice"], day, dt.datetime(2024, 3, 2)), BASKET_LINES_SCHEMA)
+    seen = []
+
+    def process(batch, epoch):
+        seen.extend(r.line_id for r in batch.select("line_id").collect())
+
+    stream = read_stream(spark, landing, BASKET_LINES_SCHEMA, "basket_lines")
+    query = start(stream, process, os.path.join(tmp_dir, "checkpoint"), available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        land(spark, landing, "basket_lines", 2, basket_rows(10, ["oil"], day, dt.datetime(2024, 3, 3)), BASKET_LINES_SCHEMA)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(seen) == [1, 2, 10]
