@@ -224,3 +224,40 @@ def test_strict_day_parsing_fails_on_bad_text(spark):
             bad.collect()
     else:
         assert bad.first().d is None
+
+
+def python_events(rows):
+    """Plain-Python statement of the lifecycle rules, for comparison."""
+    ranks = {"Mobile": 1, "Basic": 2, "Standard": 3, "Premium": 4}
+    by_user = {}
+    for user, pid, start, end, plan in rows:
+        by_user.setdefault(user, []).append((start, pid, end, plan))
+    out = []
+    for user, periods in by_user.items():
+        periods.sort()
+        for i, (start, pid, end, plan) in enumerate(periods):
+            prev = periods[i - 1] if i > 0 else None
+            nxt = periods[i + 1] if i + 1 < len(periods) else None
+            if prev is None or prev[2] is None or prev[2] < start:
+                action = "Subscribed"
+            else:
+                mine, theirs = ranks.get(plan), ranks.get(prev[3])
+                if mine is not None and theirs is not None and mine > theirs:
+                    action = "Upgraded"
+                elif mine is not None and theirs is not None and mine < theirs:
+                    action = "Downgraded"
+                else:
+                    action = None
+            out.append((user, pid, start, action))
+            if end is not None and (nxt is None or nxt[0] > end):
+                out.append((user, pid, end, "Cancelled"))
+    return sorted(out, key=lambda e: (e[0], e[1], e[3] == "Cancelled"))
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_events_match_plain_python_rules(spark, seed):
+    rows = random_periods(seed)
+    df = spark.createDataFrame(rows, "user_id long, period_id long, from_date date, to_date date, plan string")
+    got = lc.lifecycle_events(df).collect()
+    got = sorted(((r.user_id, r.period_id, r.action_date, r.action) for r in got), key=lambda e: (e[0], e[1], e[3] == "Cancelled"))
+    assert got == python_events(rows)
