@@ -193,3 +193,17 @@ def test_spelling_key(spark):
     assert keys["Café"] == keys["café "] == keys[" CAFÉ"] == "café"
     assert keys["Straße"] == keys["STRASSE"] == "strasse"
     assert keys["tea"] == "tea"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(st.text(alphabet='ab ,"é́', min_size=1, max_size=4), max_size=5), min_size=1, max_size=8))
+def test_item_frequencies_match_python_counts(spark, baskets_items):
+    lines = [",".join(('"' + x.replace('"', '""') + '"') if ("," in x or '"' in x) else x for x in items) for items in baskets_items]
+    lines = [line if line else "," for line in lines]  # an empty basket as a line of only commas
+    frame = lines_frame(spark, lines, copies={1})
+    got = {r.item: (r.occurrences, r.baskets) for r in bk.item_frequencies(bk.parse_baskets(frame)).collect()}
+    occurrences, holders = Counter(), Counter()
+    for items in baskets_items:
+        occurrences.update(items)
+        holders.update(set(items))
+    assert got == {item: (occurrences[item], holders[item]) for item in occurrences}
