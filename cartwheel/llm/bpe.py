@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.ranks import rank_encoding, token_bytes
-from cartwheel.llm.tables import documents, stored, texts, tokenizer_file
+from cartwheel.llm.tables import documents, texts, tokenizer_file
 from cartwheel.llm.words import split_words
 
-# owner is -1 in the row that holds a block's documents, else the task that encodes the row's words.
-BLOCKS = pa.schema([("block", pa.int64()), ("owner", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("doc_words", pa.list_(pa.int64())), ("data", pa.binary())])
-BLOCKS_DDL = "block long, owner int, doc_ids array<long>, doc_words array<long>, data binary"
+BODIES = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_words", pa.list_(pa.int64())), ("numbers", pa.binary())])
+BODIES_DDL = "block long, doc_ids array<long>, doc_words array<long>, numbers binary"
+WORDS = pa.schema([("block", pa.int64()), ("owner", pa.int32()), ("words", pa.binary())])
+WORDS_DDL = "block long, owner int, words binary"
 ENCODED_DDL = "doc_id long, ids binary"
 
 
@@ -36,21 +38,40 @@ def _unpacked(data: bytes) -> bytes:
     return pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
 
 
-def _block_rows(block: int, doc_ids: list, split: list[list[str]], owners: int) -> pa.RecordBatch:
-    """One block's documents as word numbers, and its distinct words by owner."""
-    firsts = {words[0] for words in split}
-    others = set().union(*(words[1:] for words in split))
-    owned: list[list[str]] = [[] for _ in range(owners)]
-    for word in sorted(firsts | {" " + w for w in others}):
-        owned[zlib.crc32(word.encode()) % owners].append(word)
-    number = {word: k for k, word in enumerate(w for words in owned for w in words)}
-    first_number, other_number = {w: number[w] for w in firsts}, {w: number[" " + w] for w in others}
-    numbers = np.fromiter(
-        (n for words in split for n in (first_number[words[0]], *map(other_number.__getitem__, words[1:]))), np.uint32
-    )
-    rows = [(block, -1, doc_ids, [len(words) for words in split], _packed(numbers.tobytes()))]
-    rows += [(block, k, [], [], _packed(json.dumps(words).encode())) for k, words in enumerate(owned) if words]
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), BLOCKS, strict=True)], schema=BLOCKS)
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """The lowest bytes of all numbers, then the next higher ones: they compress better side by side."""
+    return numbers.view(np.uint8).reshape(-1, 4).T
+
+
+def _rows(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[tuple[int, list, list[list]]]:
+    """Number, document ids and words of each block. A text's first word, which has no space before it, is in a tuple."""
+    doc_ids, split, size, block = [], [], 0, None
+    for batch in batches:
+        for doc_id, row, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "row", "text")), strict=True):
+            block = row if block is None else block
+            words = split_words(text)
+            words[0] = (words[0],)
+            doc_ids.append(doc_id)
+            split.append(words)
+            size += len(text)
+            if size >= block_chars:
+                yield block, doc_ids, split
+                doc_ids, split, size, block = [], [], 0, None
+    if split:
+        yield block, doc_ids, split
+
+
+def _owned(split: list[list], owners: int) -> list[dict]:
+    """The distinct words of a block by owner, each with its encoded form."""
+    owned: list[dict] = [{} for _ in range(owners)]
+    for word in set().union(*split):
+        form = word[0] if isinstance(word, tuple) else " " + word
+        owned[zlib.crc32(form.encode()) % owners][word] = form
+    return owned
 
 
 def encode(docs: DataFrame, ranks: str, block_chars: int = 8_000_000) -> DataFrame:
@@ -58,26 +79,26 @@ def encode(docs: DataFrame, ranks: str, block_chars: int = 8_000_000) -> DataFra
 
     Null and empty texts have no ids; a repeated row is encoded each time. No
     rows give no rows. A block closes at the first document end after
-    ``block_chars``, which bounds what one task holds.
+    ``block_chars``, which bounds what one task holds. ``docs`` must be a stored
+    table: it is read once for the texts and once for the words, in equal blocks.
     """
     owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, split, size, block = [], [], 0, None
-        for batch in batches:
-            for doc_id, row, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "row", "text")), strict=True):
-                block = row if block is None else block
-                doc_ids.append(doc_id)
-                split.append(split_words(text))
-                size += len(text)
-                if size >= block_chars:
-                    yield _block_rows(block, doc_ids, split, owners)
-                    doc_ids, split, size, block = [], [], 0, None
-        if split:
-            yield _block_rows(block, doc_ids, split, owners)
+    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, doc_ids, split in _blocks(batches, block_chars):
+            forms = sorted((k, form) for k, words in enumerate(_owned(split, owners)) for form in set(words.values()))
+            place = {form: n for n, (_, form) in enumerate(forms)}
+            number = {w: place[w[0] if isinstance(w, tuple) else " " + w] for w in set().union(*split)}
+            numbers = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.uint32)
+            yield _rows(BODIES, [(block, doc_ids, list(map(len, split)), _packed(_planes(numbers).tobytes()))])
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _, split in _blocks(batches, block_chars):
+            owned = enumerate(_owned(split, owners))
+            yield _rows(WORDS, [(block, k, _packed(json.dumps(sorted(set(forms.values()))).encode())) for k, forms in owned if forms])
 
     def encode_words(rows: pd.DataFrame) -> pd.DataFrame:
-        lists = [json.loads(_unpacked(data)) for data in rows["data"]]
+        lists = [json.loads(_unpacked(data)) for data in rows["words"]]
         encoding = rank_encoding(ranks)
         ids = {word: encoding.encode_ordinary(word) for word in set().union(*lists)}
         found = [[ids[word] for word in words] for words in lists]
@@ -91,16 +112,15 @@ def encode(docs: DataFrame, ranks: str, block_chars: int = 8_000_000) -> DataFra
             ends = np.frombuffer(_unpacked(row.counts), "<u4").cumsum(dtype=np.int64).tolist()
             ids = _unpacked(row.ids)
             known += [ids[4 * a : 4 * b] for a, b in zip([0, *ends], ends, strict=False)]
-        numbers = np.frombuffer(_unpacked(body["data"][0]), np.uint32)
+        planes = np.frombuffer(_unpacked(body["numbers"][0]), np.uint8)
+        numbers = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
         ends = np.cumsum(body["doc_words"][0])
         ids = [b"".join(map(known.__getitem__, numbers[a:b].tolist())) for a, b in zip([0, *ends], ends, strict=False)]
         return pd.DataFrame({"doc_id": pd.array(body["doc_ids"][0], "Int64"), "ids": ids})
 
     rows = texts(docs).withColumn("row", F.monotonically_increasing_id())
-    blocks = stored(rows.mapInArrow(cut, BLOCKS_DDL), "word-blocks")
-    words = blocks.where("owner >= 0").select("block", "owner", "data")
-    words = words.groupBy("owner").applyInPandas(encode_words, "block long, owner int, counts binary, ids binary")
-    return blocks.where("owner < 0").groupBy("block").cogroup(words.groupBy("block")).applyInPandas(assemble, ENCODED_DDL)
+    encoded = rows.mapInArrow(words, WORDS_DDL).groupBy("owner").applyInPandas(encode_words, "block long, owner int, counts binary, ids binary")
+    return rows.mapInArrow(bodies, BODIES_DDL).groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(assemble, ENCODED_DDL)
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:

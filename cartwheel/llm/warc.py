@@ -126,21 +126,35 @@ def payload(block: Column) -> Column:
     return F.substring(block, F.locate(BREAK * 2, block.cast("string")) + 4, F.octet_length(block))
 
 
-def archived_payloads(found: DataFrame) -> DataFrame:
-    """Add to captures what they hold or refer to.
+def measured(records: DataFrame) -> DataFrame:
+    """``records`` with the payload of each response replaced by its size and SHA-256.
+
+    They stand in the headers ``Payload-Bytes`` and ``Payload-SHA256``. For
+    questions that do not need the payloads, this keeps them out of later joins.
+    """
+    full = payload(F.col("block"))
+    found = F.create_map(F.lit("Payload-Bytes"), F.octet_length(full).cast("string"), F.lit("Payload-SHA256"), F.sha2(full, 256))
+    response = F.col("headers")["WARC-Type"] == "response"
+    headers = F.when(response, F.map_concat("headers", found)).otherwise(F.col("headers"))
+    return records.select(headers.alias("headers"), F.when(~response, F.col("block")).alias("block"))
+
+
+def archived_payloads(records: DataFrame) -> DataFrame:
+    """One row per capture with what it holds or refers to.
 
     ``record_type`` is response or revisit, ``refers_to_record`` the record that
-    a revisit points to. ``payload_bytes`` and ``payload_digest`` (SHA-256)
-    describe the full payload, for a revisit that of the response it points to;
-    both are null when the archive lacks that response.
+    a revisit points to, ``metadata`` the capture's metadata record.
+    ``payload_bytes`` and ``payload_digest`` (SHA-256) describe the full payload,
+    for a revisit that of the response it points to; both are null when the
+    archive lacks that response.
     """
-    headers, full = F.col("response.headers"), payload(F.col("response.block"))
-    rows = found.select(
+    headers = F.col("response.headers")
+    rows = captures(measured(records)).select(
         "record_id",
-        F.col("metadata"),
+        "metadata",
         headers["WARC-Type"].alias("record_type"),
         headers["WARC-Refers-To"].alias("refers_to_record"),
-        F.struct(F.octet_length(full).cast("long").alias("bytes"), F.sha2(full, 256).alias("digest")).alias("own"),
+        F.struct(headers["Payload-Bytes"].cast("long").alias("bytes"), headers["Payload-SHA256"].alias("digest")).alias("own"),
     )
     held = rows.where("record_type = 'response'").select(F.col("record_id").alias("refers_to_record"), F.col("own").alias("referred"))
     rows = rows.join(held, "refers_to_record", "left")
