@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.ranks import rank_encoding, token_bytes
 from cartwheel.llm.tables import documents, texts, tokenizer_file
-from cartwheel.llm.words import split_words
+from cartwheel.llm.words import slices, split_words
 
 BODIES = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_words", pa.list_(pa.int64())), ("numbers", pa.binary())])
 BODIES_DDL = "block long, doc_ids array<long>, doc_words array<long>, numbers binary"
@@ -50,8 +51,8 @@ def _rows(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
 def _blocks(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[tuple[int, list, list[list]]]:
     """Number, document ids and words of each block. A text's first word, which has no space before it, is in a tuple."""
     doc_ids, split, size, block = [], [], 0, None
-    for batch in batches:
-        for doc_id, row, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "row", "text")), strict=True):
+    for part in (part for batch in batches for part in slices(batch)):
+        for doc_id, row, text in zip(*(part[c].to_pylist() for c in ("doc_id", "row", "text")), strict=True):
             block = row if block is None else block
             words = split_words(text)
             words[0] = (words[0],)
@@ -74,7 +75,7 @@ def _owned(split: list[list], owners: int) -> list[dict]:
     return owned
 
 
-def encode(docs: DataFrame, ranks: str, block_chars: int = 8_000_000) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, block_chars: int = 6_000_000) -> DataFrame:
     """``doc_id, ids`` of every row, the ids as little-endian unsigned 32-bit.
 
     Null and empty texts have no ids; a repeated row is encoded each time. No
@@ -98,13 +99,14 @@ def encode(docs: DataFrame, ranks: str, block_chars: int = 8_000_000) -> DataFra
             yield _rows(WORDS, [(block, k, _packed(json.dumps(sorted(set(forms.values()))).encode())) for k, forms in owned if forms])
 
     def encode_words(rows: pd.DataFrame) -> pd.DataFrame:
-        lists = [json.loads(_unpacked(data)) for data in rows["words"]]
-        encoding = rank_encoding(ranks)
-        ids = {word: encoding.encode_ordinary(word) for word in set().union(*lists)}
-        found = [[ids[word] for word in words] for words in lists]
-        counts = [np.array([len(i) for i in f], "<u4").tobytes() for f in found]
-        flat = [np.array([i for ids in f for i in ids], "<u4").tobytes() for f in found]
-        return pd.DataFrame({"block": rows["block"], "owner": rows["owner"], "counts": list(map(_packed, counts)), "ids": list(map(_packed, flat))})
+        encoding, known = rank_encoding(ranks), {}
+        counts, ids = [], []
+        for data in rows.pop("words"):
+            found = json.loads(_unpacked(data))
+            known.update((word, array("I", encoding.encode_ordinary(word)).tobytes()) for word in found if word not in known)
+            counts.append(_packed(np.array([len(known[word]) // 4 for word in found], "<u4").tobytes()))
+            ids.append(_packed(b"".join(map(known.__getitem__, found))))
+        return rows[["block", "owner"]].assign(counts=counts, ids=ids)
 
     def assemble(body: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         known: list[bytes] = []
@@ -128,7 +130,7 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(ranks)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             ids = (np.frombuffer(i, "<u4").tolist() for i in batch["ids"].to_pylist())
             decoded = pa.array([b"".join(map(table.__getitem__, i)) for i in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], decoded], ["doc_id", "ids", "decoded"])

@@ -7,6 +7,7 @@ stand apart in the archive and name the response as concurrent.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -57,7 +58,7 @@ def responses(pages: DataFrame, min_revisit_bytes: int = 100) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str, records_per_file: int = 5_000) -> None:
-    """Write ``headers`` (map; null values are left out) and ``block`` (string) as WARC 1.1 files under ``path``.
+    """Write ``headers`` (map; null values are left out) and ``block`` (string) as gzipped WARC 1.1 files under ``path``.
 
     The writer adds date and length, and the two line breaks that end a record.
     """
@@ -67,17 +68,18 @@ def write_records(records: DataFrame, path: str, records_per_file: int = 5_000)
     lines = F.transform(F.map_entries(headers), lambda e: F.concat(e["key"], F.lit(": "), e["value"]))
     record = F.concat(F.lit(f"WARC/1.1{BREAK}"), F.array_join(lines, BREAK), F.lit(BREAK * 2), "block")
     writer = records.select(record.alias("value")).write.option("lineSep", BREAK * 2)
-    writer.option("maxRecordsPerFile", records_per_file).text(path)
+    writer.option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """``headers`` and ``block`` of every record in the WARC files under ``path``; one task reads a file."""
+    """``headers`` and ``block`` of every record in the WARC files, gzipped or plain, under ``path``; one task reads a file."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                data, at = content.as_buffer(), 0
-                view = memoryview(data)
+                view, at = memoryview(content.as_buffer()), 0
+                if view[:2] == b"\x1f\x8b":
+                    view = memoryview(gzip.decompress(view))
                 while at < len(view):
                     headers, blocks, held = [], [], 0
                     while at < len(view) and held < 16_000_000:
