@@ -77,9 +77,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                view, at = memoryview(content.as_buffer()), 0
-                if view[:2] == b"\x1f\x8b":
-                    view = memoryview(gzip.decompress(view))
+                data, at = content.as_py(), 0
+                view = memoryview(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data)
                 while at < len(view):
                     headers, blocks, held = [], [], 0
                     while at < len(view) and held < 16_000_000:

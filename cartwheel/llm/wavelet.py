@@ -37,7 +37,7 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray, digits: int) -> WaveletMatrix:
-        planes = []
+        planes, ids = [], ids.astype(np.uint16 if digits <= 16 else np.uint32)
         for shift in range(digits - 1, -1, -1):
             ones = (ids >> shift & 1).astype(bool)
             planes.append(np.packbits(ones).tobytes())
@@ -96,12 +96,12 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        values = np.zeros(self.size, np.uint32)
+        values = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             ones = np.unpackbits(plane, count=self.size).astype(bool)
             before = np.empty_like(values)
             before[~ones] = values[:zeros]
-            before[ones] = values[zeros:] | np.uint32(1 << digit)
+            before[ones] = values[zeros:] | values.dtype.type(1 << digit)
             values = before
         return values
 
@@ -169,7 +169,7 @@ def archived_documents(shards: DataFrame) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = {name: batch[name][row].as_py() for name in batch.schema.names}
-                data = WaveletMatrix(shard["n_tokens"], shard["planes"]).ids().astype("<u4", copy=False).tobytes()
+                data = WaveletMatrix(shard["n_tokens"], shard["planes"]).ids().astype("<u4").tobytes()
                 sizes = np.array(shard["doc_tokens"], np.int64)
                 ends = np.cumsum(sizes)
                 ids = [data[4 * a : 4 * b] for a, b in zip(ends - sizes, ends, strict=True)]

@@ -31,9 +31,10 @@ class WordEncoder:
     changes the speed and not the result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]], limit: int = 800_000):
         self._encode, self._limit = encode, limit
         self._known: dict[str, bytes] = {}
+        self._ends = dict(zip(".,", self._ids([".", ","]), strict=True))
 
     def _ids(self, words: list[str]) -> list[bytes]:
         return [array("I", ids).tobytes() for ids in self._encode(words)]
@@ -45,8 +46,12 @@ class WordEncoder:
         split = [split_words(t) for t in texts]
         firsts = self._ids([words[0] for words in split])
         rest = [words[1:] for words in split]
-        new = list(set().union(*rest) - known.keys())
-        known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
+        new = set().union(*rest) - known.keys()
+        # A full stop or comma after a letter is always a token of its own, so most words need no encoding of their own.
+        ended = {w: w[:-1] for w in new if w[-1:] in self._ends and w[-2:-1].isalpha()}
+        plain = list((new - ended.keys()) | set(ended.values()) - known.keys())
+        known.update(zip(plain, self._ids([" " + w for w in plain]), strict=True))
+        known.update((w, known[stem] + self._ends[w[-1]]) for w, stem in ended.items())
         return [first + b"".join(map(known.__getitem__, words)) for first, words in zip(firsts, rest, strict=True)]
 
 
