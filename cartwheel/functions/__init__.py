@@ -1,32 +1 @@
 """Column-level building blocks: CSV field splitting, date parsing, plan ranks, text keys."""
-
-from cartwheel.functions.csv_fields import (
-    csv_fields,
-    csv_line,
-    field_values,
-    is_well_quoted,
-    non_empty,
-    quote_field,
-    unquote_field,
-)
-from cartwheel.functions.dates import first_month_on_or_after, month_start, parse_day, utc_date, utc_hour
-from cartwheel.functions.ranks import PLAN_RANKS, plan_rank
-from cartwheel.functions.text import normal_name
-
-__all__ = [
-    "csv_fields",
-    "csv_line",
-    "field_values",
-    "is_well_quoted",
-    "non_empty",
-    "quote_field",
-    "unquote_field",
-    "month_start",
-    "parse_day",
-    "first_month_on_or_after",
-    "utc_date",
-    "utc_hour",
-    "PLAN_RANKS",
-    "plan_rank",
-    "normal_name",
-]

@@ -20,6 +20,8 @@ end day continues it, one starting the day after does not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,12 +72,15 @@ def quarantined_periods(current: DataFrame) -> DataFrame:
     return parsed.select("period_id", "user_id", "from_date", "to_date")
 
 
-def with_neighbors(periods: DataFrame, ranks: dict[str, int] = PLAN_RANKS, keep_bucket: bool = False) -> DataFrame:
+def with_neighbors(
+    periods: DataFrame, ranks: dict[str, int] = PLAN_RANKS, keep_bucket: bool = False, also: Sequence[str] = ()
+) -> DataFrame:
     """Add ``plan_rank`` and the adjacent periods' fields.
 
-    Adds ``prev_period_id``, ``prev_to_date``, ``prev_plan_rank``,
-    ``prev_plan``, ``next_from_date``, ``has_prev`` and ``has_next`` (and the
-    day bucket with ``keep_bucket``, for a following carry-forward pass).
+    Adds ``prev_to_date``, ``prev_plan_rank``, ``next_from_date``, ``has_prev``
+    and ``has_next`` (and the day bucket with ``keep_bucket``, for a following
+    carry-forward pass). ``also`` names further columns of the previous period;
+    carry only what is used, so that one shuffle of the periods serves both levels.
     """
     ranked = periods.withColumn("plan_rank", plan_rank("plan", ranks))
     return adjacent(
@@ -83,7 +88,7 @@ def with_neighbors(periods: DataFrame, ranks: dict[str, int] = PLAN_RANKS, keep_
         key="user_id",
         order=["from_date", "period_id"],
         bucket=F.col("from_date"),
-        prev=["period_id", "to_date", "plan_rank", "plan"],
+        prev=["to_date", "plan_rank", *also],
         nxt=["from_date"],
         keep_bucket=keep_bucket,
     )

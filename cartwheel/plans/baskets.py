@@ -19,7 +19,7 @@ from cartwheel.operators import itemsets as its
 from cartwheel.operators import sketches as sk
 from cartwheel.session import materialize, scratch_path, table_path
 from cartwheel.sinks.files import write_lines
-from cartwheel.sinks.tables import merge_latest
+from cartwheel.sinks.tables import merge_latest, read_keyed
 from cartwheel.sources.csv import read_csv_inferred, read_ragged_csv
 from cartwheel.sources.tables import read_basket_lines
 
@@ -83,10 +83,11 @@ def load_baskets(spark: SparkSession, lines: DataFrame, table_dir: str, quaranti
     merge_latest(spark, quarantine_dir, broken, key=["line_id"], version=["received_at"], partition_by="business_date")
 
 
+BASKETS_TABLE = "line_id long, store_id long, business_date date, received_at timestamp, items array<string>, n_items int"
+
+
 def read_baskets_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(
-        "line_id", "store_id", "business_date", "received_at", "items", "n_items"
-    )
+    return read_keyed(spark, table_dir, BASKETS_TABLE, "line_id")
 
 
 def baskets_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -131,6 +132,8 @@ def basket_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | N
 def read_exported_baskets(spark: SparkSession, path: str) -> DataFrame:
     """Baskets written by :func:`basket_csv_roundtrip`: ``(line_id, business_date, items)``."""
     back = read_ragged_csv(spark, path)
+    if "business_date" not in back.columns:  # an export of no baskets has no day folders
+        back = back.withColumn("business_date", F.lit(None))
     return back.select(
         F.col("items")[0].cast("long").alias("line_id"),
         F.col("business_date").cast("date").alias("business_date"),

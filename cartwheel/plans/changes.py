@@ -19,11 +19,8 @@ from cartwheel.operators import changes as ch
 from cartwheel.operators import lifecycle as lc
 from cartwheel.operators import sketches as sk
 from cartwheel.session import materialize, scratch_path, table_path
-from cartwheel.sinks.tables import hash_bucket, merge_latest, table_buckets
 from cartwheel.sources.tables import read_plan_changes, read_plan_periods
 
-CHANGE_BUCKETS = 64
-
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.unique_changes(read_plan_changes(spark, table_path(data_dir, "plan_changes")))
@@ -34,24 +31,19 @@ def lifecycle_events_from_changes(spark: SparkSession, data_dir: str) -> DataFra
     return ch.change_events(ch.kept_changes(_changes(spark, data_dir)))
 
 
-def periods_from_changes(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Type-2 plan periods from the change log, written as a table keyed by ``change_id``."""
-    table_dir = table_dir or scratch_path(spark, "change-periods")
-    periods = ch.change_periods(ch.kept_changes(_changes(spark, data_dir), keep_bucket=True))
-    write_change_periods(spark, periods, table_dir)
-    return read_change_periods(spark, table_dir)
-
+PERIODS_SCHEMA = "user_id long, change_id long, plan string, from_ts timestamp, to_ts timestamp"
 
-def write_change_periods(spark: SparkSession, periods: DataFrame, table_dir: str) -> None:
-    """Merge periods into the table at ``table_dir`` by ``change_id`` (a re-derived period replaces the old one)."""
-    batch = periods.withColumn("_version", F.current_timestamp()).withColumn(
-        "bucket", hash_bucket("change_id", table_buckets(spark, CHANGE_BUCKETS))
-    )
-    merge_latest(spark, table_dir, batch, key=["change_id"], version=["_version"], partition_by="bucket")
 
+def periods_from_changes(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Type-2 plan periods from the change log, one per ``change_id``, written as a table.
 
-def read_change_periods(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("user_id", "change_id", "plan", "from_ts", "to_ts")
+    The whole log is worked through, so the table is replaced: a period whose
+    change a late arrival has made redundant does not stay behind.
+    """
+    table_dir = table_dir or scratch_path(spark, "change-periods")
+    periods = ch.change_periods(ch.kept_changes(_changes(spark, data_dir), keep_bucket=True))
+    periods.write.mode("overwrite").parquet(table_dir)
+    return spark.read.schema(PERIODS_SCHEMA).parquet(table_dir)
 
 
 def approx_distinct_subscribers_by_month(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

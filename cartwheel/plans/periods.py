@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import first_month_on_or_after, month_range
 from cartwheel.functions.ranks import plan_rank
 from cartwheel.operators import lifecycle as lc
-from cartwheel.operators.joins import join_small
 from cartwheel.operators.sequence import carry_forward
 from cartwheel.session import materialize, scratch_path, table_path
 from cartwheel.sinks.files import write_csv
-from cartwheel.sinks.tables import hash_bucket, merge_latest, table_buckets
+from cartwheel.sinks.tables import hash_bucket, merge_latest, read_keyed, table_buckets
 from cartwheel.sources.tables import read_plan_catalog, read_plan_periods
 
 PERIOD_BUCKETS = 64
@@ -40,8 +39,8 @@ def _periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.valid_periods(_current(spark, data_dir))
 
 
-def _classified(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
-    return lc.classified(lc.with_neighbors(_periods(spark, data_dir), keep_bucket=keep_bucket))
+def _classified(spark: SparkSession, data_dir: str, **neighbors) -> DataFrame:
+    return lc.classified(lc.with_neighbors(_periods(spark, data_dir), **neighbors))
 
 
 def current_periods(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -66,8 +65,11 @@ def upsert_periods(spark: SparkSession, versions: DataFrame, table_dir: str, buc
     merge_latest(spark, table_dir, batch, key=["period_id"], version=["updated_at"], partition_by="bucket")
 
 
+PERIODS_TABLE = "period_id long, user_id long, from_date string, to_date string, plan string, updated_at timestamp"
+
+
 def read_periods_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("period_id", "user_id", "from_date", "to_date", "plan", "updated_at")
+    return read_keyed(spark, table_dir, PERIODS_TABLE, "period_id")
 
 
 def period_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +209,7 @@ def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of plan-to-plan switches between continuous periods, plan text exact."""
-    cls = _classified(spark, data_dir)
+    cls = _classified(spark, data_dir, also=["plan"])
     switches = cls.where(F.col("start_action").isNull() | (F.col("start_action") != "Subscribed"))
     return switches.groupBy(F.col("prev_plan").alias("from_plan"), F.col("plan").alias("to_plan")).agg(
         F.count(F.lit(1)).alias("transitions")
@@ -255,7 +257,7 @@ def monthly_plan_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = read_plan_catalog(spark, table_path(data_dir, "plan_catalog")).select(
         "plan", F.col("monthly_fee").cast("decimal(18,2)").alias("fee")
     )
-    priced = join_small(per_plan, catalog, "plan", "inner")
+    priced = per_plan.join(catalog, "plan")
     totals = priced.groupBy("month").agg(
         F.sum("n").alias("active_periods"), F.sum(F.col("n") * F.col("fee")).alias("revenue")
     )
@@ -295,7 +297,7 @@ def monthly_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods starting before the previous period of the same user has ended."""
-    nb = lc.with_neighbors(_periods(spark, data_dir))
+    nb = lc.with_neighbors(_periods(spark, data_dir), also=["period_id"])
     overlap = F.col("has_prev") & (F.col("prev_to_date").isNull() | (F.col("prev_to_date") > F.col("from_date")))
     nested = F.col("prev_to_date").isNull() | (
         F.col("to_date").isNotNull() & (F.col("prev_to_date") >= F.col("to_date"))

@@ -1,15 +1 @@
 """Writers: CSV and text reports, and keyed Parquet tables that merge idempotently."""
-
-from cartwheel.sinks.files import format_lines, write_csv, write_lines, write_text
-from cartwheel.sinks.tables import merge_latest, replace_groups, replace_partitions, table_exists
-
-__all__ = [
-    "format_lines",
-    "write_csv",
-    "write_lines",
-    "write_text",
-    "merge_latest",
-    "replace_groups",
-    "replace_partitions",
-    "table_exists",
-]

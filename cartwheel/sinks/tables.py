@@ -15,19 +15,31 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.session import materialize
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable Parquet table is at ``path``."""
+    """Whether rows were written to ``path``; a missing or an empty folder holds no table."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True
 
 
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType | str, key: str) -> DataFrame:
+    """The columns of ``schema`` from a keyed table; no rows if nothing was written yet.
+
+    Rows without a ``key`` only mark a partition that has lost its last row.
+    """
+    empty = spark.createDataFrame([], schema)
+    return spark.read.parquet(path).where(F.col(key).isNotNull()).select(*empty.columns) if table_exists(spark, path) else empty
+
+
 BUCKETS_SETTING = "spark.cartwheel.tableBuckets"
 
 
@@ -108,17 +120,21 @@ def replace_groups(
     ``affected`` holds the group keys plus ``partition_by``; ``fresh`` holds the
     complete new rows of exactly those groups. Rows of other groups in the
     touched partitions are kept. Re-running with the same input gives the
-    same table.
+    same table. Read it with :func:`read_keyed`.
     """
     group = list(group)
     if table_exists(spark, path):
         touched = affected.select(partition_by).distinct()
         existing = (
             spark.read.parquet(path)
+            .where(F.col(group[0]).isNotNull())
             .join(F.broadcast(touched), partition_by, "left_semi")
             .join(affected.select(*group).distinct(), group, "left_anti")
         )
         combined = materialize(existing.select(*fresh.columns).unionByName(fresh))
+        # Only partitions with rows are overwritten, so one that lost its last row gets a row without values.
+        emptied = touched.join(combined.select(partition_by).distinct(), partition_by, "left_anti")
+        combined = combined.unionByName(emptied, allowMissingColumns=True)
     else:
         combined = fresh
     replace_partitions(combined, path, partition_by)

@@ -1,32 +1 @@
 """Readers for the raw tables, with their schemas stated up front."""
-
-from cartwheel.sources.tables import (
-    BASKET_LINES_SCHEMA,
-    LISTINGS_SCHEMA,
-    PLAN_CATALOG_SCHEMA,
-    PLAN_CHANGES_SCHEMA,
-    PLAN_PERIODS_SCHEMA,
-    read_basket_lines,
-    read_listings,
-    read_plan_catalog,
-    read_plan_changes,
-    read_plan_periods,
-    read_table,
-)
-from cartwheel.sources.csv import read_csv_inferred, read_ragged_csv
-
-__all__ = [
-    "BASKET_LINES_SCHEMA",
-    "LISTINGS_SCHEMA",
-    "PLAN_CATALOG_SCHEMA",
-    "PLAN_CHANGES_SCHEMA",
-    "PLAN_PERIODS_SCHEMA",
-    "read_basket_lines",
-    "read_listings",
-    "read_plan_catalog",
-    "read_plan_changes",
-    "read_plan_periods",
-    "read_table",
-    "read_csv_inferred",
-    "read_ragged_csv",
-]

@@ -8,16 +8,27 @@ from pyspark.sql import functions as F
 from cartwheel.functions.csv_fields import csv_fields, field_values, is_well_quoted, non_empty
 
 
+# What a column's values must all look like for it to get a type other than string.
+TYPES = {"int": r"^-?\d{1,9}$", "bigint": r"^-?\d{1,18}$", "double": r"^-?\d+(\.\d+)?([eE][+-]?\d{1,2})?$"}
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headerless CSV with inferred column types (``_c0``, ``_c1``, ...).
 
-    This is the classic loader: Spark takes the width from the first line and
-    infers each column's type, so wider lines lose fields and ``007`` reads as
-    ``7``. Use :func:`read_ragged_csv` when every field must survive as text.
+    There are as many columns as the widest line has fields; shorter lines end
+    in nulls. A column gets the first of ``TYPES`` that fits all its values, so
+    ``007`` reads as ``7`` in a column of numbers. Use :func:`read_ragged_csv`
+    when every field must survive as text.
     """
+    raw = csv_fields("value")
+    values = F.when(is_well_quoted("value", raw), field_values(raw)).otherwise(F.split("value", ","))
+    cells = spark.read.option("lineSep", "\n").text(path).select(F.posexplode(values).alias("pos", "cell")).where("cell <> ''")
+    fits = cells.groupBy("pos").agg(*(F.bool_and(F.col("cell").rlike(p)).alias(t) for t, p in TYPES.items())).collect()
+    types = {r["pos"]: next((t for t in TYPES if r[t]), "string") for r in fits}
+    schema = ", ".join(f"_c{k} {types.get(k, 'string')}" for k in range(max(types, default=0) + 1))
     return (
-        spark.read.option("header", False)
-        .option("inferSchema", True)
+        spark.read.schema(schema)
+        .option("header", False)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -79,21 +79,6 @@ PLAN_CATALOG_SCHEMA = T.StructType(
 )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a task when the input has fewer splits than cores.
-
-    A large table arrives in many file splits and is returned unchanged; a
-    table stored as one small file would otherwise be parsed by a single task.
-    Streams are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table, with its stored schema unless one is given."""
     reader = spark.read

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import utc_hour
 from cartwheel.operators import baskets as bk
-from cartwheel.plans.baskets import load_baskets
-from cartwheel.session import materialize, scratch_path
-from cartwheel.sinks.tables import hash_bucket, merge_latest, replace_groups, table_exists
+from cartwheel.plans.baskets import load_baskets, read_baskets_table
+from cartwheel.session import scratch_path
+from cartwheel.sinks.tables import hash_bucket, merge_latest, read_keyed, replace_groups
 from cartwheel.sources.tables import BASKET_LINES_SCHEMA
 from cartwheel.streaming.runner import read_stream, run_to_end
 
 ITEM_BUCKETS = 16
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def basket_lines_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -27,12 +26,6 @@ def basket_lines_stream(spark: SparkSession, folder: str, files_per_trigger: int
     return read_stream(spark, folder, BASKET_LINES_SCHEMA, "basket_lines", files_per_trigger)
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    # Large keyed state (every line id ever seen) belongs in RocksDB, not on the JVM heap.
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
 def item_counts_per_basket(baskets: DataFrame) -> DataFrame:
     """``(item, n)``: each distinct item of a basket with its occurrences in it (stateless)."""
     counted = F.transform(
@@ -51,7 +44,6 @@ def streaming_item_frequencies(
     watermark, since lines of any lateness count); counts are a stateful
     aggregation whose updated rows replace the sink's rows by item.
     """
-    _use_rocksdb(spark)
     output_dir = output_dir or scratch_path(spark, "stream-item-frequencies")
     table = f"{output_dir}/table"
     lines = basket_lines_stream(spark, data_dir, files_per_trigger).dropDuplicates(["line_id"])
@@ -65,7 +57,7 @@ def streaming_item_frequencies(
         merge_latest(spark, table, rows, key=["item"], version=["_epoch"], partition_by="bucket")
 
     run_to_end(counts, process, f"{output_dir}/checkpoint", "update")
-    return spark.read.parquet(table).select("item", "occurrences", "baskets")
+    return read_keyed(spark, table, "item string, occurrences long, baskets long", "item")
 
 
 def streaming_new_items(
@@ -79,6 +71,7 @@ def streaming_new_items(
     """
     output_dir = output_dir or scratch_path(spark, "stream-new-items")
     table, emitted = f"{output_dir}/table", f"{output_dir}/emitted"
+    schema = "item string, first_received_at timestamp, line_id long, store_id long"
     lines = basket_lines_stream(spark, data_dir, files_per_trigger)
     occ = bk.item_occurrences(
         bk.parse_baskets(lines, dedupe=False), keep=["line_id", "store_id", "received_at"]
@@ -93,16 +86,15 @@ def streaming_new_items(
                 "bucket": hash_bucket("item", ITEM_BUCKETS),
             }
         )
-        new = rows
-        if table_exists(spark, table):
-            new = materialize(rows.join(spark.read.parquet(table).select("item"), "item", "left_anti"))
-        merge_latest(spark, table, rows, key=["item"], version=["_neg_time", "_neg_line"], partition_by="bucket")
+        # Emitted before the merge: a replay after a stop between the two finds the items still new.
+        new = rows.join(read_keyed(spark, table, "item string", "item"), "item", "left_anti")
         new.select("item", "first_received_at", "line_id", "store_id").withColumn("_epoch", F.lit(epoch)).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(emitted)
+        merge_latest(spark, table, rows, key=["item"], version=["_neg_time", "_neg_line"], partition_by="bucket")
 
     run_to_end(firsts, process, f"{output_dir}/checkpoint", "update")
-    return spark.read.parquet(table).select("item", "first_received_at", "line_id", "store_id")
+    return read_keyed(spark, table, schema, "item")
 
 
 def streaming_store_daily_counts(
@@ -124,7 +116,7 @@ def streaming_store_daily_counts(
         affected = batch.select("store_id", "business_date").distinct()
         days = affected.select("business_date").distinct()
         baskets = (
-            spark.read.parquet(baskets_dir)
+            read_baskets_table(spark, baskets_dir)
             .join(F.broadcast(days), "business_date", "left_semi")
             .join(affected, ["store_id", "business_date"], "left_semi")
         )
@@ -134,7 +126,7 @@ def streaming_store_daily_counts(
         replace_groups(spark, table, fresh, touched, ["store_id", "business_date"], "month")
 
     run_to_end(lines, process, f"{output_dir}/checkpoint")
-    return spark.read.parquet(table).select("store_id", "business_date", "baskets", "items", "distinct_items")
+    return read_keyed(spark, table, "store_id long, business_date date, baskets long, items long, distinct_items long", "store_id")
 
 
 def streaming_arrivals_per_hour(
@@ -149,7 +141,8 @@ def streaming_arrivals_per_hour(
     A watermark on ``received_at`` closes windows once the stream has passed
     them (state for closed windows is dropped); copies of a line share their
     arrival time, so de-duplicating on (line id, arrival) within the
-    watermark counts each line once.
+    watermark counts each line once. Lines that arrive later than
+    ``allowed_delay`` behind the newest are not counted.
     """
     output_dir = output_dir or scratch_path(spark, "stream-arrivals")
     table = f"{output_dir}/table"
@@ -165,7 +158,7 @@ def streaming_arrivals_per_hour(
         merge_latest(spark, table, rows, key=["store_id", "window_start"], version=["_epoch"], partition_by="bucket")
 
     run_to_end(windows, process, f"{output_dir}/checkpoint", "update")
-    return spark.read.parquet(table).select("store_id", "window_start", "lines", "files")
+    return read_keyed(spark, table, "store_id long, window_start timestamp, lines long, files long", "store_id")
 
 
 def hour_of_arrival(lines: DataFrame) -> DataFrame:

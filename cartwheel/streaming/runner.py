@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cartwheel.session import materialize
+
 
 def read_stream(
     spark: SparkSession, folder: str, schema: T.StructType, name: str | None = None, files_per_trigger: int = 1
@@ -38,10 +40,13 @@ def start(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start a ``foreachBatch`` query; ``available_now`` drains what is there and stops."""
+    """Start a ``foreachBatch`` query; ``available_now`` drains what is there and stops.
+
+    Each batch is computed once and stored before ``process`` uses it, however often it does.
+    """
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(process)
+        .foreachBatch(lambda batch, epoch: process(materialize(batch), epoch))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.operators import changes as ch
 from cartwheel.operators import lifecycle as lc
 from cartwheel.plans.periods import PERIOD_BUCKETS, read_periods_table, upsert_periods
 from cartwheel.session import scratch_path
-from cartwheel.sinks.tables import hash_bucket, merge_latest, replace_groups, table_buckets
+from cartwheel.sinks.tables import hash_bucket, merge_latest, read_keyed, replace_groups, table_buckets
 from cartwheel.sources.tables import PLAN_CHANGES_SCHEMA, PLAN_PERIODS_SCHEMA
 from cartwheel.streaming.runner import read_stream, run_to_end
 
@@ -33,11 +34,11 @@ def _touched_users(batch: DataFrame) -> DataFrame:
     return batch.select("user_id").distinct().withColumn("bucket", hash_bucket("user_id", buckets))
 
 
-def _rows_of(spark: SparkSession, table: str, users: DataFrame) -> DataFrame:
+def _rows_of(spark: SparkSession, table: str, schema: T.StructType, users: DataFrame) -> DataFrame:
     """Rows of ``users`` from a user-bucketed table, reading only their buckets."""
     buckets = users.select("bucket").distinct()
     return (
-        spark.read.parquet(table)
+        read_keyed(spark, table, T.StructType([*schema, T.StructField("bucket", T.IntegerType())]), "user_id")
         .join(F.broadcast(buckets), "bucket", "left_semi")
         .join(users.select("user_id"), "user_id", "left_semi")
     )
@@ -69,16 +70,18 @@ def streaming_lifecycle_events(
     def process(batch: DataFrame, epoch: int) -> None:
         upsert_periods(spark, batch, periods_table, bucket_by="user_id")
         users = _touched_users(batch)
-        current = _rows_of(spark, periods_table, users).drop("bucket")
+        current = _rows_of(spark, periods_table, PLAN_PERIODS_SCHEMA, users).drop("bucket")
         events = lc.lifecycle_events(lc.valid_periods(current))
         fresh = events.withColumn("bucket", hash_bucket("user_id", _buckets(spark)))
         replace_groups(spark, events_table, fresh, users, ["user_id"], "bucket")
 
     run_to_end(versions, process, f"{output_dir}/checkpoint")
-    return spark.read.parquet(events_table).select(*lc.EVENT_COLUMNS)
+    return read_keyed(spark, events_table, "user_id long, period_id long, action_date date, action string", "user_id")
 
 
-def _change_stream(spark: SparkSession, data_dir: str, output_dir: str, derive, files_per_trigger: int) -> DataFrame:
+def _change_stream(
+    spark: SparkSession, data_dir: str, output_dir: str, derive, schema: str, files_per_trigger: int
+) -> DataFrame:
     changes_table, out_table = f"{output_dir}/changes", f"{output_dir}/table"
     changes = read_stream(spark, data_dir, PLAN_CHANGES_SCHEMA, "plan_changes", files_per_trigger)
 
@@ -86,12 +89,12 @@ def _change_stream(spark: SparkSession, data_dir: str, output_dir: str, derive,
         rows = batch.withColumn("bucket", hash_bucket("user_id", _buckets(spark)))
         merge_latest(spark, changes_table, rows, key=["change_id"], version=["recorded_at"], partition_by="bucket")
         users = _touched_users(batch)
-        history = _rows_of(spark, changes_table, users).drop("bucket")
+        history = _rows_of(spark, changes_table, PLAN_CHANGES_SCHEMA, users).drop("bucket")
         fresh = derive(ch.kept_changes(history)).withColumn("bucket", hash_bucket("user_id", _buckets(spark)))
         replace_groups(spark, out_table, fresh, users, ["user_id"], "bucket")
 
     run_to_end(changes, process, f"{output_dir}/checkpoint")
-    return spark.read.parquet(out_table)
+    return read_keyed(spark, out_table, schema, "user_id")
 
 
 def streaming_change_periods(
@@ -99,8 +102,8 @@ def streaming_change_periods(
 ) -> DataFrame:
     """Type-2 plan periods from the change log as it arrives; late changes split or close periods."""
     output_dir = output_dir or scratch_path(spark, "stream-change-periods")
-    table = _change_stream(spark, data_dir, output_dir, ch.change_periods, files_per_trigger)
-    return table.select("user_id", "change_id", "plan", "from_ts", "to_ts")
+    schema = "user_id long, change_id long, plan string, from_ts timestamp, to_ts timestamp"
+    return _change_stream(spark, data_dir, output_dir, ch.change_periods, schema, files_per_trigger)
 
 
 def streaming_change_events(
@@ -108,5 +111,5 @@ def streaming_change_events(
 ) -> DataFrame:
     """Lifecycle events from the change log as it arrives; late changes revise the events after them."""
     output_dir = output_dir or scratch_path(spark, "stream-change-events")
-    table = _change_stream(spark, data_dir, output_dir, ch.change_events, files_per_trigger)
-    return table.select("user_id", "change_id", "action_at", "plan", "action")
+    schema = "user_id long, change_id long, action_at timestamp, plan string, action string"
+    return _change_stream(spark, data_dir, output_dir, ch.change_events, schema, files_per_trigger)

@@ -182,7 +182,7 @@ def test_hot_user_spreads_over_tasks(spark):
     df = spark.createDataFrame(rows, "user_id long, period_id long, from_date date, to_date date, plan string")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        nb = lc.with_neighbors(df)
+        nb = lc.with_neighbors(df, also=["period_id"])
         single = adjacent_single_window(df, "user_id", ["from_date", "period_id"], prev=["period_id"])
         # The partition id is taken before filtering, so the filter cannot move below the windows,
         # and a window column is aggregated, so the windows are not pruned away.

@@ -29,8 +29,7 @@ def test_ragged_reader_keeps_every_field(spark, tmp_dir):
     assert not by_line['a"b,c'].well_quoted
 
 
-def test_inferred_reader_takes_width_from_first_line(spark, tmp_dir):
-    df = read_csv_inferred(spark, write_file(os.path.join(tmp_dir, "in"), ["1,2", "3,4,5", "6,x"]))
-    assert df.columns == ["_c0", "_c1"]
-    assert dict(df.dtypes)["_c0"] == "int"
-    assert dict(df.dtypes)["_c1"] == "string"
+def test_inferred_reader_keeps_every_field(spark, tmp_dir):
+    df = read_csv_inferred(spark, write_file(os.path.join(tmp_dir, "in"), ["1,2", '3,"4,5",5,6.5,,last', "6,x"]))
+    assert df.dtypes == [("_c0", "int"), ("_c1", "string"), ("_c2", "int"), ("_c3", "double"), ("_c4", "string"), ("_c5", "string")]
+    assert sorted(map(tuple, df.fillna("-").collect())) == [(1, "2", None, None, "-", "-"), (3, "4,5", 5, 6.5, "-", "last"), (6, "x", None, None, "-", "-")]
