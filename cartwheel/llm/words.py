@@ -10,12 +10,16 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable
 from functools import cache
 
+import numpy as np
+from tokenizers import Tokenizer
+
 # A space followed by white space or by nothing belongs to a longer run of white space.
 _RUN = re.compile(r" (?=\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
+# A sign that has an id of its own in every vocabulary and is rare in texts.
+SEPARATOR = "~"
 
 
 def split_words(text: str) -> list[str]:
@@ -24,46 +28,57 @@ def split_words(text: str) -> list[str]:
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian unsigned 32-bit bytes.
+    """Token ids of texts as little-endian unsigned 32-bit bytes, by a ``tokenizers`` file.
 
-    ``encode`` takes a list of strings and returns a list of id sequences.
-    The memory is emptied when it holds more than ``limit`` words, which
-    changes the speed and not the result.
+    ``encode`` takes a list of strings and returns the bytes of each one's ids;
+    special-token strings in a text are ordinary text. The memory is emptied when
+    it holds more than ``limit`` words, which changes the speed and not the result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]], limit: int = 800_000):
-        self._encode, self._limit = encode, limit
+    def __init__(self, path: str, limit: int = 800_000):
+        self._tokenizer, self._limit = Tokenizer.from_file(path), limit
+        self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
-        self._ends = dict(zip(".,", self._ids([".", ","]), strict=True))
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self._encode(words)]
+        self._ends = dict(zip(".,", self._single([".", ","]), strict=True))
+        self._separator = int.from_bytes(self._single([" " + SEPARATOR])[0], "little")
+
+    def _single(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that a space precedes, encoded as one text with ``SEPARATOR`` as a word between them."""
+        ids = self._tokenizer.encode_batch_fast([" " + f" {SEPARATOR} ".join(words)], add_special_tokens=False)[0].ids
+        ids = np.array(ids, "<u4")
+        found = 4 * np.flatnonzero(ids == self._separator)
+        if len(found) != len(words) - 1:  # some words hold the separator themselves
+            return self._single([" " + w for w in words])
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *(found + 4).tolist()], [*found.tolist(), len(data)], strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._known) > self._limit:
             self._known.clear()
         known = self._known
         split = [split_words(t) for t in texts]
-        firsts = self._ids([words[0] for words in split])
+        firsts = self._single([words[0] for words in split])
         rest = [words[1:] for words in split]
-        new = set().union(*rest) - known.keys()
+        new = set().union(*rest).difference(known)
         # A full stop or comma after a letter is always a token of its own, so most words need no encoding of their own.
         ended = {w: w[:-1] for w in new if w[-1:] in self._ends and w[-2:-1].isalpha()}
-        plain = list((new - ended.keys()) | set(ended.values()) - known.keys())
-        known.update(zip(plain, self._ids([" " + w for w in plain]), strict=True))
+        plain = new.difference(ended).union(set(ended.values()).difference(known))
+        odd = [w for w in plain if SEPARATOR in w]
+        known.update(zip(odd, self._single([" " + w for w in odd]), strict=True))
+        plain = list(plain.difference(odd))
+        known.update(zip(plain, self._words(plain), strict=True))
         known.update((w, known[stem] + self._ends[w[-1]]) for w, stem in ended.items())
         return [first + b"".join(map(known.__getitem__, words)) for first, words in zip(firsts, rest, strict=True)]
 
 
 @cache
 def library_encoder(path: str) -> WordEncoder:
-    """Encoder of a ``tokenizers`` file, one per Python worker; special-token strings in a text are ordinary text."""
+    """One encoder of a file per Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+    return WordEncoder(path)
 
 
 def slices(batch, rows: int = 256):
