@@ -4,7 +4,8 @@
 
 ``--input`` is the folder holding ``basket_lines.parquet``, ``listings.parquet``,
 ``plan_periods.parquet`` and so on; ``--output`` receives the report, replacing
-earlier output. Preview jobs write their rows as JSON lines.
+earlier output. With ``--csv`` the product reports read ``--input`` as headerless
+CSV files instead, one basket a line. Preview jobs write their rows as JSON lines.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def _preview(job: Callable[[SparkSession, str], DataFrame]):
     return run
 
 
-JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
+JOBS: dict[str, Callable[..., DataFrame]] = {
     "basket_load_preview": _preview(baskets.basket_load_preview),
     "listings_load_preview": _preview(listings.listings_load_preview),
     "product_list_report": baskets.product_list_report,
@@ -41,17 +42,24 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
 }
 
 
+CSV_JOBS = {"product_list_report", "product_count_report", "top_products_report"}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cartwheel", description="Run one cartwheel report job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--input", required=True, help="folder holding the <table>.parquet inputs")
     parser.add_argument("--output", required=True, help="folder to write the report to (replaced)")
     parser.add_argument("--master", default=None, help="Spark master, for example local[*]")
+    parser.add_argument("--csv", action="store_true", help="read --input as headerless CSV files of baskets (product reports only)")
     parser.add_argument("--show", action="store_true", help="print the result rows too")
     args = parser.parse_args(argv)
+    if args.csv and args.job not in CSV_JOBS:
+        parser.error(f"--csv works with {', '.join(sorted(CSV_JOBS))}")
+    options = {"from_csv": True} if args.csv else {}
     spark = build_session(f"cartwheel-{args.job}", master=args.master)
     try:
-        result = JOBS[args.job](spark, args.input, args.output)
+        result = JOBS[args.job](spark, args.input, args.output, **options)
         if args.show:
             result.show(20, truncate=False)
     finally:

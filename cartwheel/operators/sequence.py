@@ -117,3 +117,9 @@ def carry_forward(
     running = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     carried = F.coalesce(F.last("_v", ignorenulls=True).over(running), F.col("_before"))
     return joined.withColumn(out, carried).drop("_bucket", "_v", "_before")
+
+
+def first_keys(df: DataFrame, key: str, n: int) -> DataFrame:
+    """All rows of ``df`` that have one of its ``n`` smallest values of ``key``; a null is the smallest."""
+    smallest = df.select(F.col(key).alias("_first")).distinct().orderBy("_first").limit(n)
+    return df.join(F.broadcast(smallest), F.col(key).eqNullSafe(F.col("_first")), "left_semi")

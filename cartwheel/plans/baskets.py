@@ -17,10 +17,11 @@ from cartwheel.functions.text import normal_name
 from cartwheel.operators import baskets as bk
 from cartwheel.operators import itemsets as its
 from cartwheel.operators import sketches as sk
+from cartwheel.operators.sequence import first_keys
 from cartwheel.session import materialize, scratch_path, table_path
 from cartwheel.sinks.files import write_lines
 from cartwheel.sinks.tables import merge_latest, read_keyed
-from cartwheel.sources.csv import read_csv_inferred, read_ragged_csv
+from cartwheel.sources.csv import read_csv_inferred, read_csv_lines, read_ragged_csv
 from cartwheel.sources.tables import read_basket_lines
 
 REPORT_FIELDS = 4
@@ -100,13 +101,11 @@ def baskets_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 def basket_load_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` baskets with the smallest ``line_id``: items and the line's field count.
 
-    A ``dense_rank`` filter lets Spark keep only the first ``n`` ids per task
-    before the single-partition step, so copies are handled without
-    de-duplicating the whole table.
+    The ids are found first, from the id column and the validity of its line;
+    only their rows are then fetched, so no full row is sorted.
     """
     valid = bk.parse_baskets(_lines(spark, data_dir), dedupe=False)
-    ranked = valid.withColumn("_r", F.dense_rank().over(Window.orderBy("line_id"))).where(F.col("_r") <= n)
-    return bk.unique_lines(ranked).select("line_id", "items", F.col("n_fields").cast("int").alias("n_fields"))
+    return bk.unique_lines(first_keys(valid, "line_id", n)).select("line_id", "items", F.col("n_fields").cast("int").alias("n_fields"))
 
 
 def basket_csv_inferred_scan(spark: SparkSession, csv_dir: str) -> DataFrame:
@@ -289,28 +288,40 @@ def approx_top_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 # --- reports over the first four fields -------------------------------------
 
 
-def product_list_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _report_items(spark: SparkSession, input_dir: str, from_csv: bool, dedupe: bool = False) -> DataFrame:
+    """``item`` of every non-empty field among a basket's first four.
+
+    ``input_dir`` holds the basket table, or with ``from_csv`` headerless CSV
+    files, in which every line is a basket of its own.
+    """
+    if from_csv:
+        baskets = bk.parse_baskets(read_csv_lines(spark, input_dir), dedupe=False)
+    else:
+        baskets = bk.parse_baskets(_lines(spark, input_dir), dedupe=dedupe)
+    return bk.item_occurrences(baskets, max_fields=REPORT_FIELDS, keep=[])
+
+
+def product_list_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, from_csv: bool = False) -> DataFrame:
     """Write each product of the first four fields once, one UTF-8 line each; return them."""
     output_dir = output_dir or scratch_path(spark, "product-list")
-    items = bk.distinct_items(_occurrences_with_copies(spark, data_dir, max_fields=REPORT_FIELDS))
+    items = bk.distinct_items(_report_items(spark, data_dir, from_csv))
     items.select(F.col("item").alias("value")).write.mode("overwrite").option("lineSep", "\n").text(output_dir)
     return spark.read.option("lineSep", "\n").text(output_dir).select(F.col("value").alias("item"))
 
 
-def product_count_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_count_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, from_csv: bool = False) -> DataFrame:
     """Write ``Count: N`` for the distinct products of the first four fields; return N."""
     output_dir = output_dir or scratch_path(spark, "product-count")
-    count = bk.distinct_item_count(_occurrences_with_copies(spark, data_dir, max_fields=REPORT_FIELDS))
+    count = bk.distinct_item_count(_report_items(spark, data_dir, from_csv))
     write_lines(count, output_dir, "Count: %d", ["item_count"], single_file=True)
     back = spark.read.text(output_dir)
     return back.select(F.regexp_extract("value", r"^Count: (\d+)$", 1).cast("long").alias("item_count"))
 
 
-def top_products_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
+def top_products_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, from_csv: bool = False) -> DataFrame:
     """Write the ``k`` most frequent products of the first four fields as ``('item', N)`` lines."""
     output_dir = output_dir or scratch_path(spark, "top-products")
-    occ = _occurrences(spark, data_dir, max_fields=REPORT_FIELDS)
-    freq = occ.groupBy("item").agg(F.count(F.lit(1)).alias("frequency"))
+    freq = _report_items(spark, data_dir, from_csv, dedupe=True).groupBy("item").agg(F.count(F.lit(1)).alias("frequency"))
     top = bk.top_k(freq, k, "frequency", rank_col=None)
     write_lines(
         top,

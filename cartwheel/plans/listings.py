@@ -10,12 +10,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.operators import listings as ls
 from cartwheel.operators import sketches as sk
+from cartwheel.operators.sequence import first_keys
 from cartwheel.session import materialize, scratch_path, table_path
 from cartwheel.sinks.files import write_csv, write_text
 from cartwheel.sources.tables import read_listings, read_table
@@ -40,11 +41,12 @@ def listings_ingest(spark: SparkSession, data_dir: str, table_dir: str | None =
     """Load a scrape into a listings table with one row per listing, replacing the earlier load.
 
     Rows are clustered by ``listing_id`` (range partitioned and sorted), so
-    lookups by id skip most files through Parquet min/max statistics.
+    lookups by id skip most files through Parquet min/max statistics. Copies
+    are removed within those ranges, so the scrape is shuffled once.
     """
     table_dir = table_dir or scratch_path(spark, "listings-table")
-    unique = ls.unique_listings(_as_stored(spark, data_dir))
-    clustered = unique.repartitionByRange("listing_id").sortWithinPartitions("listing_id")
+    ranges = _as_stored(spark, data_dir).repartitionByRange("listing_id")
+    clustered = ls.unique_listings(ranges).sortWithinPartitions("listing_id")
     clustered.write.mode("overwrite").parquet(table_dir)
     return spark.read.parquet(table_dir)
 
@@ -52,12 +54,10 @@ def listings_ingest(spark: SparkSession, data_dir: str, table_dir: str | None =
 def listings_load_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` listings with the smallest ``listing_id``, all columns as stored.
 
-    ``dense_rank`` keeps copies together while Spark limits each task to the
-    first ``n`` ids before the single-partition step.
+    The ids are found first, from the id column alone; only their rows are then
+    fetched.
     """
-    raw = _as_stored(spark, data_dir)
-    ranked = raw.withColumn("_r", F.dense_rank().over(Window.orderBy("listing_id"))).where(F.col("_r") <= n)
-    return ls.unique_listings(ranked.drop("_r"))
+    return ls.unique_listings(first_keys(_as_stored(spark, data_dir), "listing_id", n))
 
 
 def segment_filter(spark: SparkSession, data_dir: str) -> DataFrame:

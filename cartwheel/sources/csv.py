@@ -36,6 +36,11 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line``: the raw lines of text files, as the basket parser takes them."""
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
 def read_ragged_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every line of headerless CSV text files as an array of text fields.
 

@@ -54,3 +54,16 @@ def test_top_products_report_lines(small_dir, tmp_dir):
     counts = [int(line.rsplit(", ", 1)[1].rstrip(")")) for line in lines]
     assert counts == sorted(counts, reverse=True)
     assert all(line.startswith("('") for line in lines)
+
+
+def test_top_products_of_csv_files(tmp_dir):
+    source, out = os.path.join(tmp_dir, "deliveries"), os.path.join(tmp_dir, "top-csv")
+    os.makedirs(source)
+    with open(os.path.join(source, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write('milk\nmilk,"rolls, white",,tea,milk\n\n')  # the fifth field does not count
+    with open(os.path.join(source, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("tea,milk\r\n")
+    done = run_cli("top_products_report", "--csv", "--input", source, "--output", out)
+    assert done.returncode == 0, done.stderr[-2000:]
+    with open(glob.glob(os.path.join(out, "part-*"))[0], encoding="utf-8") as fh:
+        assert fh.read().splitlines() == ["('milk', 3)", "('tea', 2)", "('rolls, white', 1)"]

@@ -22,7 +22,18 @@ def test_top_k_is_take_ordered(spark, small_dir):
         assert "TakeOrderedAndProject" in plan_of(baskets.top_items(spark, small_dir))
         assert "TakeOrderedAndProject" in plan_of(listings.best_value_capacity_nulls_first(spark, small_dir))
         assert "WindowGroupLimit" in plan_of(baskets.top_items_per_store(spark, small_dir))
-        assert "WindowGroupLimit" in plan_of(baskets.basket_load_preview(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_previews_sort_ids_and_not_rows(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job, key in ((baskets.basket_load_preview, "line_id"), (listings.listings_load_preview, "listing_id")):
+            plan = plan_of(job(spark, small_dir))
+            assert "Window" not in plan
+            first = [line for line in plan.splitlines() if "TakeOrderedAndProject" in line]
+            assert len(first) == 1 and first[0].count("#") == 2, job.__name__
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
