@@ -134,7 +134,12 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     sends one entry per task to the task that owns its digest. A digest's
     copies are then joined to its entry; adaptive execution splits a large one.
     """
-    rows = texts(docs).select("doc_id", F.col("text").cast("binary").alias("text"), F.monotonically_increasing_id().alias("row"))
+    return _groups(texts(docs).withColumn("row", F.monotonically_increasing_id()))
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    """:func:`duplicate_groups` of ``doc_id, text, row``."""
+    rows = rows.select("doc_id", F.col("text").cast("binary").alias("text"), "row")
     digests = stored(rows.mapInArrow(_digest, ROWS_DDL), "text-digests")
     live = digests.mapInArrow(_live, ROWS_DDL).repartition("digest").mapInArrow(_live, ROWS_DDL)
     live = live.select("digest", F.col("doc_id").alias("keep_id"), F.col("row").alias("keep_row"), F.col("size").alias("group_size"))
@@ -143,10 +148,15 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts; ``docs`` must be a stored table, whose rows are numbered alike on each reading."""
-    kept = duplicate_groups(docs).where("kept").select(F.col("row").alias("kept_row"))
-    number = F.monotonically_increasing_id()
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), number.alias("row"))
+    """``docs`` with one row of each group of equal texts.
+
+    Row numbers depend on how Spark splits the input, which can change between
+    two readings. So the rows are stored with their numbers, and both the
+    digests and the rows that stay are read from there.
+    """
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    numbered = rows.select(F.col("doc.doc_id").cast("long").alias("doc_id"), F.coalesce("doc.text", F.lit("")).alias("text"), "row")
+    kept = _groups(numbered).where("kept").select(F.col("row").alias("kept_row"))
     return rows.join(kept, F.col("row") == F.col("kept_row"), "left_semi").select("doc.*")
 
 
