@@ -1,7 +1,7 @@
 """Jobs over delivered basket lines (``basket_lines``).
 
 Every job takes ``(spark, data_dir)`` and reads ``<data_dir>/basket_lines.parquet``
-with its explicit schema. A basket is one ``line_id`` (copies count once);
+with its explicit schema; only ``item_recommendations`` reads ``online_baskets``. A basket is one ``line_id`` (copies count once);
 items are the non-empty CSV fields of the line, kept exactly as typed; empty
 and badly quoted lines hold no basket. Jobs that write take an optional
 output folder and default to a new folder under the session's shared folder.
@@ -22,7 +22,7 @@ from cartwheel.session import materialize, scratch_path, table_path
 from cartwheel.sinks.files import write_lines
 from cartwheel.sinks.tables import merge_latest, read_keyed
 from cartwheel.sources.csv import read_csv_inferred, read_csv_lines, read_ragged_csv
-from cartwheel.sources.tables import read_basket_lines
+from cartwheel.sources.tables import read_basket_lines, read_online_baskets
 
 REPORT_FIELDS = 4
 
@@ -249,21 +249,19 @@ def association_rules(
     return its.association_rules(sets, min_support, min_confidence)
 
 
-def item_recommendations(
-    spark: SparkSession, data_dir: str, min_support: float = 0.005, min_confidence: float = 0.2
-) -> DataFrame:
-    """Products each basket is likely to add, from co-occurrence rules.
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five ranked products for every test basket of the online shop, from its visible items.
 
-    Rules mined with FP-growth are applied to every basket; a basket gets the
-    consequents of the rules whose antecedents it holds, minus what it
-    already has. Returns ``(line_id, recommendations)`` for baskets with any.
+    Baskets whose id is a multiple of 5 are test baskets if they hold two
+    different items; their last item is hidden. All others are learned from.
+    Reads ``online_baskets``. Returns ``basket_id, rank, item``.
     """
-    sets = materialize(its.item_sets(_baskets(spark, data_dir)))
-    model, _ = its.fp_growth(sets, min_support, min_confidence)
-    predicted = model.transform(sets)
-    return predicted.where(F.size("prediction") > 0).select(
-        "line_id", F.array_sort("prediction").alias("recommendations")
-    )
+    rows = read_online_baskets(spark, table_path(data_dir, "online_baskets")).select("basket_id", "items").dropDuplicates(["basket_id"])
+    baskets = materialize(rows.select("basket_id", F.filter("items", lambda i: i != "").alias("items")))
+    test = F.col("basket_id") % 5 == 0
+    sets = baskets.where(~test).select(F.array_sort(F.array_distinct("items")).alias("items"))
+    visible = F.array_remove(F.array_distinct("items"), F.try_element_at("items", F.lit(-1)))
+    return its.recommend(sets, baskets.where(test).select("basket_id", visible.alias("items")).where(F.size("items") > 0))
 
 
 # --- sketches ---------------------------------------------------------------

@@ -78,6 +78,15 @@ PLAN_CATALOG_SCHEMA = T.StructType(
     ]
 )
 
+ONLINE_BASKETS_SCHEMA = T.StructType(
+    [
+        T.StructField("basket_id", T.LongType()),
+        T.StructField("shopper_id", T.LongType()),
+        T.StructField("ordered_at", T.TimestampType()),
+        T.StructField("items", T.ArrayType(T.StringType())),
+    ]
+)
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table, with its stored schema unless one is given."""
@@ -105,3 +114,7 @@ def read_plan_changes(spark: SparkSession, path: str) -> DataFrame:
 
 def read_plan_catalog(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, PLAN_CATALOG_SCHEMA)
+
+
+def read_online_baskets(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, ONLINE_BASKETS_SCHEMA)

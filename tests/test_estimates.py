@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +127,23 @@ def test_recommendations_find_held_out_items(spark, mid_dir):
     expected_random = sum(len(r.prediction) / (n_items - len(r["items"])) for r in scored)
     assert scored and hits > 5 * expected_random
     assert all(not set(r.prediction) & set(r["items"]) for r in scored)
+
+
+def test_every_test_basket_gets_five_products(spark, mid_dir):
+    """The hidden items are found at least 1.5 times as often as by recommending the most popular products."""
+    table = spark.read.parquet(os.path.join(mid_dir, "online_baskets.parquet"))
+    items = {r.basket_id: [i for i in r["items"] or [] if i] for r in table.collect()}
+    test = {b: (set(i) - {i[-1]}, i[-1]) for b, i in items.items() if b % 5 == 0 and len(set(i)) > 1}
+    counts = Counter(i for b, held in items.items() if b % 5 for i in set(held))
+    popular = sorted(counts, key=lambda i: (-counts[i], i))
+    found = defaultdict(list)
+    for r in sorted(baskets.item_recommendations(spark, mid_dir).collect()):
+        found[r.basket_id].append((r.rank, r.item))
+    assert set(found) == set(test)
+    hits = popular_hits = 0
+    for b, (visible, hidden) in test.items():
+        ranks, products = zip(*found[b])
+        assert ranks == (1, 2, 3, 4, 5) and len(set(products) - visible) == 5
+        hits += hidden in products
+        popular_hits += hidden in [i for i in popular if i not in visible][:5]
+    assert hits >= 1.5 * popular_hits
