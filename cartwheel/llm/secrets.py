@@ -8,7 +8,9 @@ likelier under the first. Everything runs in Spark SQL functions.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,10 @@ PATTERNS = {
 MIN_VALUE = 6
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WORD = "[A-Za-z0-9+/_=-]"
+SIGNS = "+/_=-"
+UPPER, LOWER, DIGITS = ALPHABET[:26], ALPHABET[26:52], ALPHABET[52:62]
+# What keys are written in: hexadecimal in either case, base 32, 36 in either case, 62, and 64 in both of its forms.
+KEY_ALPHABETS = [DIGITS + LOWER[:6], DIGITS + UPPER[:6], UPPER + "234567", UPPER + DIGITS, LOWER + DIGITS, ALPHABET[:62], ALPHABET[:64], ALPHABET[:62] + "-_"]
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -54,16 +60,56 @@ def _overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def random_strings(spark: SparkSession, per_alphabet: int = 500, length: int = 40) -> DataFrame:
+    """``value``: strings of evenly spread characters for each of ``KEY_ALPHABETS``, the same on every call."""
+
+    def string(alphabet: str) -> Column:
+        place = lambda at: F.pmod(F.xxhash64("id", at, F.lit(alphabet)), F.lit(len(alphabet))).cast("int") + 1
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(length)), lambda at: F.lit(alphabet).substr(place(at), F.lit(1))), "")
+
+    return spark.range(per_alphabet).select(F.explode(F.array(*map(string, KEY_ALPHABETS))).alias("value"))
+
+
 def labelled_samples(docs: DataFrame, min_length: int = 16) -> DataFrame:
-    """``value, random``: what the patterns match is random, other long words are ordinary identifiers."""
-    text, found = F.col("text"), lambda text, pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    secret = F.flatten(F.transform(F.concat(*(found(text, p) for p in PATTERNS.values())), lambda m: found(m, f"{WORD}{{{min_length},}}")))
-    rest = F.regexp_replace(text, "|".join(PATTERNS.values()), " ")
-    samples = F.concat(
-        F.transform(secret, lambda v: F.struct(v.alias("value"), F.lit(True).alias("random"))),
-        F.transform(found(rest, f"{WORD}{{{min_length},}}"), lambda v: F.struct(v.alias("value"), F.lit(False).alias("random"))),
-    )
-    return texts(docs).select(F.inline(samples))
+    """``value, random``: :func:`random_strings`, and as ordinary ones the distinct words outside of ``PATTERNS``.
+
+    Random strings do not come from ``docs``, so that keys of every alphabet are
+    known however few or many the texts hold. Words shorter than ``min_length``
+    are in small letters between two spaces: identifiers are made of them.
+    """
+    rest = F.regexp_replace("text", "|".join(PATTERNS.values()), " ")
+    short = F.filter(F.split(F.lower(rest), "[^a-z0-9]+"), lambda w: F.length(w).between(2, min_length - 1))
+    long = F.regexp_extract_all(rest, F.lit(f"{WORD}{{{min_length},}}"), F.lit(0))
+    words = F.array_distinct(F.concat(F.transform(short, lambda w: F.concat(F.lit(" "), w, F.lit(" "))), long))
+    ordinary = texts(docs).select(F.explode(words).alias("value")).distinct()
+    return ordinary.withColumn("random", F.lit(False)).union(random_strings(docs.sparkSession).withColumn("random", F.lit(True)))
+
+
+def identifier_pairs(pairs: dict[str, int]) -> Counter[str]:
+    """Pairs of characters in identifiers, from those in words.
+
+    Words stand in them in small letters, capitals or with a first capital, and
+    meet directly (camelCase) or at one or more of ``SIGNS``. A space in a pair
+    is the start or end of a word.
+    """
+    found, starts, ends = Counter(), Counter(), Counter()
+    for pair, n in pairs.items():
+        if pair[0] == " ":
+            starts[pair[1]] += n
+        elif pair[1] == " ":
+            ends[pair[0]] += n
+        else:
+            found.update(dict.fromkeys({pair, pair.upper(), pair[0].upper() + pair[1].lower()}, n))
+    words = sum(starts.values())
+    for sign in SIGNS:
+        found[sign * 2] += words
+        for c, n in starts.items():
+            found.update(dict.fromkeys({sign + c, sign + c.upper()}, n))
+        for c, n in ends.items():
+            found.update(dict.fromkeys({c + sign, c.upper() + sign}, n))
+    for (e, n), (s, m) in product(ends.items(), starts.items()):
+        found[e + s.upper()] += n * m / words
+    return found
 
 
 def likelihood_ratios(samples: DataFrame) -> list[float]:
@@ -74,13 +120,15 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     without samples all ratios are 0 and nothing is reported.
     """
     pairs = samples.select("random", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("at"), "value").where("at > 0 and at < length(value)")
-    counts = {(r["random"], r["pair"]): r["count"] for r in pairs.groupBy("random", F.expr("substring(value, at, 2)").alias("pair")).count().collect()}
+    counts = {True: {}, False: {}}
+    for r in pairs.groupBy("random", F.expr("substring(value, at, 2)").alias("pair")).count().collect():
+        counts[r["random"]][r["pair"]] = r["count"]
 
-    def logs(random: bool) -> list[float]:
-        rows = [[1 + counts.get((random, a + b), 0) for b in ALPHABET] for a in ALPHABET]
+    def logs(found: dict[str, float]) -> list[float]:
+        rows = [[1 + found.get(a + b, 0) for b in ALPHABET] for a in ALPHABET]
         return [math.log(n / sum(row)) for row in rows for n in row]
 
-    return [r - o for r, o in zip(logs(True), logs(False), strict=True)]
+    return [r - o for r, o in zip(logs(counts[True]), logs(identifier_pairs(counts[False])), strict=True)]
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
