@@ -5,7 +5,8 @@
 ``--input`` is the folder holding ``basket_lines.parquet``, ``listings.parquet``,
 ``plan_periods.parquet`` and so on; ``--output`` receives the report, replacing
 earlier output. With ``--csv`` the product reports read ``--input`` as headerless
-CSV files instead, one basket a line. Preview jobs write their rows as JSON lines.
+CSV files instead, one basket a line; ``product_reports``, which counts every field,
+reads nothing else. Preview jobs write their rows as JSON lines.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def _preview(job: Callable[[SparkSession, str], DataFrame]):
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "basket_load_preview": _preview(baskets.basket_load_preview),
     "listings_load_preview": _preview(listings.listings_load_preview),
+    "product_reports": baskets.product_reports,
     "product_list_report": baskets.product_list_report,
     "product_count_report": baskets.product_count_report,
     "top_products_report": baskets.top_products_report,

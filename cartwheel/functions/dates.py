@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 DAY_FORMAT = "d-MMM-yy"
 DAY_SHAPE = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$"
 
+# The months that monthly subscription reports cover unless told otherwise.
+FIRST_MONTH = dt.date(2022, 1, 1)
+LAST_MONTH = dt.date(2024, 12, 1)
+
 
 def parse_day(
     text: Column | str, fmt: str = DAY_FORMAT, shape: str | None = DAY_SHAPE, strict: bool = False

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.csv_fields import csv_fields, field_values, is_well_quoted, non_empty
-from cartwheel.functions.dates import utc_date
+from cartwheel.functions.dates import month_start, utc_date
+from cartwheel.session import materialize
 
 LINE_KEY = "line_id"
 
@@ -184,3 +185,45 @@ def late_files(lines: DataFrame, min_days: int = 3) -> DataFrame:
         F.datediff(utc_date("first_received_at"), F.col("business_date")).cast("int"),
     )
     return late.where(F.col("late_days") >= min_days)
+
+
+def delivery_gaps(lines: DataFrame) -> DataFrame:
+    """Runs of days without a delivery, per store: ``(store_id, missing_from, missing_to, days)``.
+
+    A store is expected to deliver every day from its first one to the latest
+    ``business_date`` of all stores. Each delivered day is compared with the
+    store's next one, so missing days are never listed one by one.
+    """
+    delivered = lines.select("store_id", "business_date").distinct()
+    end = F.date_add(lines.agg(F.max("business_date").alias("last")).scalar(), 1)
+    following = F.lead("business_date").over(Window.partitionBy("store_id").orderBy("business_date"))
+    runs = delivered.select(
+        "store_id",
+        F.date_add("business_date", 1).alias("missing_from"),
+        F.date_sub(F.coalesce(following, end), 1).alias("missing_to"),
+    )
+    days = F.datediff("missing_to", "missing_from") + 1
+    return runs.withColumn("days", days.cast("int")).where("days > 0")
+
+
+def item_monthly_shares(baskets: DataFrame) -> DataFrame:
+    """Per item and month from its first one on: ``(item, month, baskets, share, previous_share)``.
+
+    A month's baskets are counted in the same pass, as those of a null item.
+    Months without the item are filled in from each of its rows to the next, so
+    items and months are never crossed. Months without any basket don't exist.
+    """
+    rows = baskets.select(month_start("business_date").alias("month"), F.explode(F.array_append(F.array_distinct("items"), F.lit(None))).alias("item"))
+    counts = materialize(rows.groupBy("item", "month").agg(F.count(F.lit(1)).alias("baskets")))
+    number = F.row_number().over(Window.orderBy("month"))  # one row per calendar month
+    months = counts.where("item is null").select("month", F.col("baskets").alias("month_baskets"), number.alias("number"))
+    end = months.agg(F.max("number").alias("last")).scalar() + 1
+
+    held = counts.where("item is not null").join(months.select("month", "number"), "month")
+    following = F.coalesce(F.lead("number").over(Window.partitionBy("item").orderBy("number")), end)
+    until = held.select("item", "baskets", F.col("number").alias("held"), (following - 1).alias("until"))
+    filled = until.withColumn("number", F.explode(F.sequence("held", "until")))
+    counted = filled.join(months, "number").withColumn("baskets", F.when(F.col("held") == F.col("number"), F.col("baskets")).otherwise(0))
+    shares = counted.withColumn("share", F.col("baskets") / F.col("month_baskets"))
+    previous = F.lag("share").over(Window.partitionBy("item").orderBy("number"))
+    return shares.select("item", "month", "baskets", "share", previous.alias("previous_share"))

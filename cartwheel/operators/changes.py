@@ -10,10 +10,10 @@ classifies every kept change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import utc_date
+from cartwheel.functions.dates import month_start, utc_date
 from cartwheel.functions.ranks import PLAN_RANKS, plan_rank
 from cartwheel.operators.sequence import adjacent
 
@@ -71,3 +71,29 @@ def change_periods(kept: DataFrame) -> DataFrame:
         F.col("changed_at").alias("from_ts"),
         F.col("next_changed_at").alias("to_ts"),
     )
+
+
+def reported_changes(changes: DataFrame) -> DataFrame:
+    """Kept changes as the log showed them at the end of their month, with ``prev_plan`` and ``month``.
+
+    Only what was recorded before the next month counts, for the change itself
+    and for the one before it. Within a month that is one fixed set of rows, so
+    a neighbour pass finds the change before. A month's first change follows
+    the latest one of earlier months that was known by then. Each change enters
+    that lookup once, at the month from which it is both past and known, and
+    the latest so far is carried from month to month.
+    """
+    rows = changes.select("user_id", "change_id", "changed_at", "plan", month_start(utc_date("changed_at")).alias("month"), month_start(utc_date("recorded_at")).alias("known"))
+    change = F.struct(*ORDER, "plan")
+    past = F.struct(F.greatest(F.add_months("month", 1), "known").alias("month"), change.alias("past"))
+    asked = F.struct("month", F.lit(None).alias("past"))
+    by_month = rows.select("user_id", F.inline(F.array(past, asked))).groupBy("user_id", "month").agg(F.max("past").alias("past"))
+    latest = F.max("past").over(Window.partitionBy("user_id").orderBy("month"))
+    before = by_month.select("user_id", "month", latest["plan"].alias("plan_before"))
+
+    visible = rows.where("known <= month").withColumn("user_month", F.struct("user_id", "month")).drop("known")
+    near = adjacent(visible, key="user_month", order=ORDER, bucket=utc_date("changed_at"), prev=["plan"])
+    joined = near.join(before, ["user_id", "month"])
+    previous = F.when(F.col("has_prev"), F.col("prev_plan")).otherwise(F.col("plan_before"))
+    kept = joined.withColumn("prev_plan", previous).where(~F.col("plan").eqNullSafe(F.col("prev_plan")))
+    return kept.select("user_id", "change_id", "changed_at", "plan", "prev_plan", "month")

@@ -19,7 +19,7 @@ from cartwheel.operators import itemsets as its
 from cartwheel.operators import sketches as sk
 from cartwheel.operators.sequence import first_keys
 from cartwheel.session import materialize, scratch_path, table_path
-from cartwheel.sinks.files import write_lines
+from cartwheel.sinks.files import write_lines, write_text
 from cartwheel.sinks.tables import merge_latest, read_keyed
 from cartwheel.sources.csv import read_csv_inferred, read_csv_lines, read_ragged_csv
 from cartwheel.sources.tables import read_basket_lines, read_online_baskets
@@ -217,6 +217,19 @@ def late_basket_files(spark: SparkSession, data_dir: str, min_days: int = 3) ->
     )
 
 
+def store_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days for which a store delivered no basket file, as runs of days.
+
+    Any delivered row counts, however late it came and whatever its line holds.
+    """
+    return bk.delivery_gaps(_lines(spark, data_dir))
+
+
+def item_monthly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's share of a month's baskets, from its first month on, next to the month before."""
+    return bk.item_monthly_shares(_baskets(spark, data_dir))
+
+
 # --- co-occurrence ----------------------------------------------------------
 
 
@@ -283,6 +296,29 @@ def approx_top_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     return sk.approx_top(_occurrences(spark, data_dir), "item", k)
 
 
+# --- reports from delivered files ---------------------------------------------
+
+
+def product_reports(spark: SparkSession, csv_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Product list, product count and the ``k`` most frequent products of headerless CSV files.
+
+    Every text line of ``csv_dir`` is a basket, and every non-empty field an
+    item; broken lines hold none. Writes ``products`` (an item per line),
+    ``count`` (``Count: N``) and ``top`` (``('item', N)`` lines) to
+    ``output_dir``, replacing earlier ones. Returns ``(item, frequency)``. The
+    files are read once for all three.
+    """
+    output_dir = output_dir or scratch_path(spark, "product-reports")
+    baskets = bk.parse_baskets(read_csv_lines(spark, csv_dir), dedupe=False)
+    counted = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("frequency"))
+    counted = materialize(counted)
+    write_text(counted.select("item"), f"{output_dir}/products")
+    write_lines(counted.agg(F.count(F.lit(1)).alias("n")), f"{output_dir}/count", "Count: %d", ["n"], single_file=True)
+    order = [F.col("frequency").desc(), F.col("item").asc()]
+    write_lines(bk.top_k(counted, k, "frequency", rank_col=None), f"{output_dir}/top", "('%s', %d)", ["item", "frequency"], single_file=True, order=order)
+    return counted
+
+
 # --- reports over the first four fields -------------------------------------
 
 

@@ -234,3 +234,33 @@ SELECT item_a, item_b, both_ AS both, both_ * (SELECT t FROM total) / (na.n * nb
 FROM pairs JOIN n na ON na.item = item_a JOIN n nb ON nb.item = item_b
 """
 )
+
+STORE_DELIVERY_GAPS_SQL = """
+WITH days AS (
+  SELECT store_id, unnest(generate_series(min(business_date), (SELECT max(business_date) FROM basket_lines), INTERVAL 1 DAY))::DATE AS day
+  FROM basket_lines GROUP BY store_id
+),
+missing AS (
+  SELECT store_id, day, day - CAST(row_number() OVER (PARTITION BY store_id ORDER BY day) AS INTEGER) AS run
+  FROM days WHERE NOT EXISTS (SELECT 1 FROM basket_lines b WHERE b.store_id = days.store_id AND b.business_date = days.day)
+)
+SELECT store_id, min(day) AS missing_from, max(day) AS missing_to, CAST(count(*) AS INTEGER) AS days
+FROM missing GROUP BY store_id, run
+"""
+
+ITEM_MONTHLY_SHARES_SQL = (
+    BASKET_CTES
+    + """
+, months AS (SELECT date_trunc('month', business_date)::DATE AS month, count(*) AS total FROM baskets GROUP BY 1),
+held AS (
+  SELECT item, date_trunc('month', business_date)::DATE AS month, count(DISTINCT line_id) AS baskets FROM occ GROUP BY 1, 2
+),
+cells AS (
+  SELECT item, m.month, total FROM (SELECT item, min(month) AS first FROM held GROUP BY item) f JOIN months m ON m.month >= f.first
+),
+shares AS (
+  SELECT item, month, coalesce(baskets, 0) AS baskets, coalesce(baskets, 0) / total AS share FROM cells LEFT JOIN held USING (item, month)
+)
+SELECT *, lag(share) OVER (PARTITION BY item ORDER BY month) AS previous_share FROM shares
+"""
+)

@@ -14,12 +14,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import utc_date
+from cartwheel.functions.dates import FIRST_MONTH, LAST_MONTH, month_range, month_start, utc_date
 from cartwheel.operators import changes as ch
 from cartwheel.operators import lifecycle as lc
 from cartwheel.operators import sketches as sk
 from cartwheel.session import materialize, scratch_path, table_path
-from cartwheel.sources.tables import read_plan_changes, read_plan_periods
+from cartwheel.sinks.tables import read_keyed, replace_partitions
+from cartwheel.sources.tables import read_plan_catalog, read_plan_changes, read_plan_periods
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,65 @@ def periods_from_changes(spark: SparkSession, data_dir: str, table_dir: str | No
     return spark.read.schema(PERIODS_SCHEMA).parquet(table_dir)
 
 
+ACTIONS = ["Subscribed", "Upgraded", "Downgraded", "Cancelled"]
+
+
+def restated_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's events per action, as counted at its end and as counted from the whole log.
+
+    A change recorded after its month is missing from ``reported``, and it can
+    alter the event of the change after it. All months from 2022-01 to 2024-12
+    are present, with 0 where there are no events.
+    """
+    changes = materialize(_changes(spark, data_dir))
+    reported = ch.reported_changes(changes).select("month", ch.change_action().alias("action"), F.lit(1).alias("reported"), F.lit(0).alias("restated"))
+    month = month_start(utc_date("changed_at")).alias("month")
+    restated = ch.kept_changes(changes).select(month, ch.change_action().alias("action"), F.lit(0).alias("reported"), F.lit(1).alias("restated"))
+    counts = reported.unionByName(restated).groupBy("month", "action").agg(F.sum("reported").alias("reported"), F.sum("restated").alias("restated"))
+    months = spark.createDataFrame([(m,) for m in month_range(FIRST_MONTH, LAST_MONTH)], "month date")
+    cells = months.select("month", F.explode(F.array(*map(F.lit, ACTIONS))).alias("action"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return cells.join(counts, ["month", "action"], "left").select("month", "action", count("reported"), count("restated"))
+
+
+BILLS_SCHEMA = "user_id long, month date, plan string, share double, amount double"
+
+
+def monthly_bills(periods: DataFrame, catalog: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Bills for the months ``first`` to ``last`` from periods ``(user_id, plan, from_ts, to_ts)`` and list fees.
+
+    ``share`` is the part of the UTC calendar month spent on the plan, over all
+    its stretches. A plan without a fee is not billed; a free one is, with 0.
+    """
+    start = F.greatest(month_start(utc_date("from_ts")), F.lit(first))
+    end = F.least(F.coalesce(month_start(utc_date("to_ts")), F.lit(last)), F.lit(last))
+    months = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH")))
+    at = lambda day: F.unix_date(day).cast("long") * 86_400_000_000
+    begins, ends = at(F.col("month")), at(F.add_months("month", 1))
+    spent = F.least(F.coalesce(F.unix_micros("to_ts"), ends), ends) - F.greatest(F.unix_micros("from_ts"), begins)
+    stretches = periods.select("user_id", "plan", "from_ts", "to_ts", F.explode(months).alias("month")).withColumn("spent", spent).where("spent > 0")
+    time = stretches.groupBy("user_id", "month", "plan").agg((F.sum("spent") / F.first(ends - begins)).alias("share"))
+    priced = time.join(catalog.where("monthly_fee is not null").select("plan", "monthly_fee"), "plan")
+    return priced.select("user_id", "month", "plan", "share", (F.col("monthly_fee") * F.col("share")).alias("amount"))
+
+
+def subscriber_bills(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, first: dt.date = FIRST_MONTH, last: dt.date = LAST_MONTH
+) -> DataFrame:
+    """Bill every subscriber for the months ``first`` to ``last`` by the time spent on each plan.
+
+    Bills are a table by month at ``table_dir``. Billing a month again replaces
+    its bills, also when none are left. Returns the table.
+    """
+    table_dir = table_dir or scratch_path(spark, "bills")
+    periods = ch.change_periods(ch.kept_changes(_changes(spark, data_dir), keep_bucket=True))
+    bills = monthly_bills(periods, read_plan_catalog(spark, table_path(data_dir, "plan_catalog")), first, last)
+    # A row without a user marks each month as billed, so that one without bills is overwritten too.
+    billed = spark.createDataFrame([(m,) for m in month_range(first, last)], "month date")
+    replace_partitions(bills.unionByName(billed, allowMissingColumns=True), table_dir, "month")
+    return read_keyed(spark, table_dir, BILLS_SCHEMA, "user_id")
+
+
 def approx_distinct_subscribers_by_month(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC calendar month with a change, an estimate of the distinct users who changed plan."""
     raw = read_plan_changes(spark, table_path(data_dir, "plan_changes"))

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import first_month_on_or_after, month_range
+from cartwheel.functions.dates import FIRST_MONTH, LAST_MONTH, first_month_on_or_after, month_range, month_start, utc_date
 from cartwheel.functions.ranks import plan_rank
 from cartwheel.operators import lifecycle as lc
 from cartwheel.operators.sequence import carry_forward
@@ -23,8 +23,6 @@ from cartwheel.sinks.tables import hash_bucket, merge_latest, read_keyed, table_
 from cartwheel.sources.tables import read_plan_catalog, read_plan_periods
 
 PERIOD_BUCKETS = 64
-FIRST_MONTH = dt.date(2022, 1, 1)
-LAST_MONTH = dt.date(2024, 12, 1)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,13 +181,13 @@ def days_to_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per continuous subscription, from its Subscribed start to before the next one."""
+def _spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`subscription_spells` with ``first_plan``, the first period's plan."""
     cls = _classified(spark, data_dir, keep_bucket=True)
     spell_start = F.when(F.col("start_action") == "Subscribed", F.col("period_id"))
     spelled = carry_forward(cls, "user_id", ["from_date", "period_id"], None, spell_start, "spell")
     spells = spelled.groupBy("user_id", "spell").agg(
-        F.min(F.struct("from_date", "period_id")).alias("first"),
+        F.min(F.struct("from_date", "period_id", "plan")).alias("first"),
         F.count(F.lit(1)).cast("int").alias("periods"),
         F.sum(F.when(F.col("start_action") == "Upgraded", 1).otherwise(0)).cast("int").alias("upgrades"),
         F.sum(F.when(F.col("start_action") == "Downgraded", 1).otherwise(0)).cast("int").alias("downgrades"),
@@ -204,9 +202,45 @@ def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
         "downgrades",
         F.col("last.plan").alias("last_plan"),
         F.when(F.col("last.cancelled"), F.col("last.to_date")).alias("ended_on"),
+        F.col("first.plan").alias("first_plan"),
     )
 
 
+def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per continuous subscription, from its Subscribed start to before the next one."""
+    return _spells(spark, data_dir).drop("first_plan")
+
+
+def survival_by_plan(subscriptions: DataFrame) -> DataFrame:
+    """Kaplan-Meier survival of ``(plan, days, ended)``, at every number of days after which one ended.
+
+    Those that have not ended count as at risk for as long as they were seen.
+    Subscriptions are counted per plan and day first, so the running sums see at
+    most one row per day, however many subscriptions there are.
+    """
+    ended = F.count(F.when(F.col("ended"), 1)).alias("cancelled")
+    daily = subscriptions.groupBy("plan", "days").agg(F.count(F.lit(1)).alias("seen"), ended)
+    longest_first = Window.partitionBy("plan").orderBy(F.col("days").desc())
+    at_risk = daily.withColumn("at_risk", F.sum("seen").over(longest_first))
+    so_far = Window.partitionBy("plan").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    survival = F.product(1 - F.col("cancelled") / F.col("at_risk")).over(so_far)
+    return at_risk.withColumn("survival", survival).where("cancelled > 0").select("plan", "days", "at_risk", "cancelled", "survival")
+
+
+def time_to_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long subscriptions last before they are cancelled, by the plan they start on.
+
+    The export's last update is the day on which everything was last seen: a
+    subscription that has no end by then was still open, and lasts until then.
+    """
+    spells = _spells(spark, data_dir)
+    seen = _raw(spark, data_dir).agg(utc_date(F.max("updated_at")).alias("day")).scalar()
+    dated = spells.select(F.col("first_plan").alias("plan"), "started_on", "ended_on", seen.alias("seen"))
+    ended = F.coalesce(F.col("ended_on") <= F.col("seen"), F.lit(False))
+    lasted = F.datediff(F.when(ended, F.col("ended_on")).otherwise(F.col("seen")), "started_on").cast("int")
+    return survival_by_plan(dated.select("plan", lasted.alias("days"), ended.alias("ended")).where("days >= 0"))
+
+
 def plan_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of plan-to-plan switches between continuous periods, plan text exact."""
     cls = _classified(spark, data_dir, also=["plan"])
@@ -238,6 +272,36 @@ def _active_months(periods: DataFrame, first: dt.date = FIRST_MONTH, last: dt.da
     return periods.select("*", F.explode(months).alias("month"))
 
 
+def _month_number(month: Column) -> Column:
+    """Months since ``FIRST_MONTH``."""
+    return (F.year(month) - FIRST_MONTH.year) * 12 + F.month(month) - FIRST_MONTH.month
+
+
+def subscriber_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the subscribers who first subscribed in a month, how many are active on each later month's first day.
+
+    A subscriber's active months are the bits of one number, put together from
+    their periods with ``bit_or``. So each subscriber is one row however many
+    periods they have, and those with equal months are counted together.
+    Cohorts go from 2022-01 to 2024-11, months to 2024-12.
+    """
+    periods = _periods(spark, data_dir)
+    first = F.greatest(first_month_on_or_after("from_date"), F.lit(FIRST_MONTH))
+    last = F.least(F.coalesce(month_start("to_date"), F.lit(LAST_MONTH)), F.lit(LAST_MONTH))
+    shifted = lambda value, by: F.call_function("shiftleft", value, by)
+    one = F.lit(1).cast("long")
+    months = F.greatest(_month_number(last) - _month_number(first) + 1, F.lit(0))
+    bits = F.when(months > 0, shifted(shifted(one, months) - 1, _month_number(first))).otherwise(F.lit(0))
+    users = periods.groupBy("user_id").agg(month_start(F.min("from_date")).alias("cohort"), F.bit_or(bits).alias("active"))
+    alike = users.where(F.col("cohort").between(FIRST_MONTH, F.add_months(F.lit(LAST_MONTH), -1))).groupBy("cohort", "active").agg(F.count(F.lit(1)).alias("users"))
+
+    later = F.sequence(F.add_months("cohort", 1), F.lit(LAST_MONTH), F.expr("INTERVAL 1 MONTH"))
+    dated = alike.withColumn("month", F.explode(later))
+    active = F.call_function("shiftright", F.col("active"), _month_number(F.col("month"))).bitwiseAND(F.lit(1))
+    counts = dated.groupBy("cohort", "month").agg(F.sum("users").alias("subscribers"), F.sum(F.col("users") * active).alias("retained"))
+    return counts.withColumn("retention", F.col("retained") / F.col("subscribers"))
+
+
 def active_subscribers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct subscribers with an active period on each month start, per plan text."""
     active = _active_months(_periods(spark, data_dir))

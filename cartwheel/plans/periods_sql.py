@@ -217,3 +217,40 @@ SELECT m.month, coalesce(a.subscribers, 0) AS subscribers, coalesce(c.cancellati
 FROM months m LEFT JOIN act a ON a.month = m.month LEFT JOIN can c ON c.month = m.month
 """
 )
+
+SUBSCRIBER_RETENTION_COHORTS_SQL = (
+    PERIOD_CTES
+    + """
+, cohorts AS (SELECT user_id, date_trunc('month', min(from_date))::DATE AS cohort FROM periods GROUP BY user_id),
+active AS (SELECT DISTINCT user_id, month FROM periods JOIN months ON from_date <= month AND (to_date IS NULL OR to_date >= month))
+SELECT cohort, m.month, count(*) AS subscribers, count(a.user_id) AS retained, count(a.user_id) / count(*) AS retention
+FROM cohorts c JOIN months m ON m.month > c.cohort LEFT JOIN active a ON a.user_id = c.user_id AND a.month = m.month
+WHERE cohort >= DATE '2022-01-01'
+GROUP BY cohort, m.month
+"""
+)
+
+TIME_TO_CANCELLATION_SQL = (
+    PERIOD_CTES
+    + """
+, spelled AS (
+  SELECT *, sum(CASE WHEN start_action = 'Subscribed' THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS spell_no
+  FROM cls
+),
+spells AS (
+  SELECT arg_min(plan, seq) AS plan, arg_min(from_date, seq) AS started_on, arg_max_null(CASE WHEN cancelled THEN to_date END, seq) AS ended_on,
+         (SELECT max(updated_at)::TIMESTAMP::DATE FROM plan_periods) AS seen
+  FROM spelled GROUP BY user_id, spell_no
+),
+lasted AS (
+  SELECT plan, coalesce(ended_on <= seen, false) AS ended, CASE WHEN ended_on <= seen THEN ended_on - started_on ELSE seen - started_on END AS days FROM spells
+),
+counts AS (
+  SELECT e.plan, e.days, (SELECT count(*) FROM lasted l WHERE l.plan = e.plan AND l.days >= e.days) AS at_risk, count(*) AS cancelled
+  FROM lasted e WHERE ended AND days >= 0 GROUP BY e.plan, e.days
+)
+SELECT plan, CAST(days AS INTEGER) AS days, at_risk, cancelled,
+       product(1 - cancelled / at_risk) OVER (PARTITION BY plan ORDER BY days ROWS UNBOUNDED PRECEDING) AS survival
+FROM counts
+"""
+)

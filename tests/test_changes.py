@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from cartwheel.operators import changes as ch
+from cartwheel.plans.changes import subscriber_bills
 from cartwheel.sources.tables import PLAN_CHANGES_SCHEMA
+from tests.conftest import rows_of
 
 T = dt.datetime(2024, 1, 1)
 
@@ -67,3 +69,27 @@ def test_change_periods(spark):
         11: ("Premium", day(0), day(1)),
         12: ("premium", day(1), None),
     }
+
+
+def test_changes_known_too_late_are_missing_from_their_month(spark):
+    at = lambda month, day: dt.datetime(2024, month, day)
+    rows = [
+        (1, 7, at(1, 5), "Basic", "web", at(1, 5)),
+        (2, 7, at(2, 20), None, "web", at(3, 2)),  # not known in February, but in March
+        (3, 7, at(3, 1), "Premium", "web", at(3, 1)),
+        (4, 8, at(2, 1), "Basic", "web", at(3, 1)),  # known the moment February is over
+        (5, 8, at(2, 2), "Basic", "web", at(2, 2)),  # looks like the first change until then
+    ]
+    found = ch.reported_changes(spark.createDataFrame(rows, PLAN_CHANGES_SCHEMA))
+    assert sorted((r["change_id"], r["prev_plan"]) for r in found.collect()) == [(1, None), (3, None), (5, None)]
+
+
+def test_billing_a_month_again_replaces_its_bills(spark, small_dir, tmp_dir):
+    bills = f"{tmp_dir}/bills"
+    once = rows_of(subscriber_bills(spark, small_dir, bills))
+    month = dt.date(2024, 5, 1)
+    assert rows_of(subscriber_bills(spark, small_dir, bills, month, month)) == once
+    spark.read.parquet(f"{small_dir}/plan_changes.parquet").where("false").write.parquet(f"{tmp_dir}/plan_changes.parquet")
+    spark.read.parquet(f"{small_dir}/plan_catalog.parquet").write.parquet(f"{tmp_dir}/plan_catalog.parquet")
+    left = rows_of(subscriber_bills(spark, tmp_dir, bills, month, month))
+    assert left == [row for row in once if row[1] != month]

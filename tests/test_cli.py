@@ -67,3 +67,22 @@ def test_top_products_of_csv_files(tmp_dir):
     assert done.returncode == 0, done.stderr[-2000:]
     with open(glob.glob(os.path.join(out, "part-*"))[0], encoding="utf-8") as fh:
         assert fh.read().splitlines() == ["('milk', 3)", "('tea', 2)", "('rolls, white', 1)"]
+
+
+def test_product_reports_count_every_field_of_csv_files(tmp_dir):
+    source, out = os.path.join(tmp_dir, "deliveries"), os.path.join(tmp_dir, "reports")
+    os.makedirs(source)
+    with open(os.path.join(source, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write('milk\nmilk,"rolls, ""white""",,tea,milk, Milk\n\nbad"quote,milk\n007,7,"open\n')
+    with open(os.path.join(source, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("milk\n007,tea\n")
+    for _ in range(2):  # the second run replaces what the first one wrote
+        done = run_cli("product_reports", "--input", source, "--output", out)
+        assert done.returncode == 0, done.stderr[-2000:]
+
+    def lines(name):
+        return [line for part in glob.glob(os.path.join(out, name, "part-*")) for line in open(part, encoding="utf-8").read().splitlines()]
+
+    assert sorted(lines("products")) == sorted(["milk", 'rolls, "white"', "tea", " Milk", "007"])
+    assert lines("count") == ["Count: 5"]
+    assert lines("top") == ["('milk', 4)", "('tea', 2)", "(' Milk', 1)", "('007', 1)", "('rolls, \"white\"', 1)"]

@@ -38,6 +38,8 @@ CASES = [
     (baskets.product_list_report, baskets_sql.PRODUCT_LIST_REPORT_SQL),
     (baskets.product_count_report, baskets_sql.PRODUCT_COUNT_REPORT_SQL),
     (baskets.top_products_report, baskets_sql.TOP_PRODUCTS_REPORT_SQL),
+    (baskets.store_delivery_gaps, baskets_sql.STORE_DELIVERY_GAPS_SQL),
+    (baskets.item_monthly_shares, baskets_sql.ITEM_MONTHLY_SHARES_SQL),
     (listings.listings_ingest, listings_sql.LISTINGS_INGEST_SQL),
     (listings.listings_load_preview, listings_sql.LISTINGS_LOAD_PREVIEW_SQL),
     (listings.segment_filter, listings_sql.SEGMENT_FILTER_SQL),
@@ -53,6 +55,10 @@ CASES = [
     (listings.luxury_room_averages_report, listings_sql.LUXURY_ROOM_AVERAGES_REPORT_SQL),
     (changes.periods_from_changes, changes_sql.PERIODS_FROM_CHANGES_SQL),
     (changes.lifecycle_events_from_changes, changes_sql.LIFECYCLE_EVENTS_FROM_CHANGES_SQL),
+    (changes.restated_event_counts, changes_sql.RESTATED_EVENT_COUNTS_SQL),
+    (changes.subscriber_bills, changes_sql.SUBSCRIBER_BILLS_SQL),
+    (periods.subscriber_retention_cohorts, periods_sql.SUBSCRIBER_RETENTION_COHORTS_SQL),
+    (periods.time_to_cancellation, periods_sql.TIME_TO_CANCELLATION_SQL),
     (periods.current_periods, periods_sql.CURRENT_PERIODS_SQL),
     (periods.period_date_parse, periods_sql.PERIOD_DATE_PARSE_SQL),
     (periods.period_quarantine, periods_sql.PERIOD_QUARANTINE_SQL),
