@@ -3,12 +3,14 @@
 One weight vector gives a text its score, and ordered thresholds cut the score
 into severity grades: P(grade > k) = sigmoid(score - threshold k). Features are
 the words, and word beginnings, that graded texts of higher severity use more
-often, so inflected forms count as well.
+often, so inflected forms count as well. A beginning that several words of a
+text share is stronger evidence than one that a single word has by chance.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import documents, stored, texts
+from cartwheel.llm.words import slices
 from cartwheel.session import table_path
 
 WORDS = re.compile(r"[^\W\d_]+")
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7)
+MOST_WORDS = 3
 
 
 def word_features(word: str) -> list[str]:
@@ -29,8 +33,13 @@ def word_features(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) > n)]
 
 
+def counted_features(words: Counter) -> set[str]:
+    """Each feature once, and once more with another ``*`` for the second and third word that has it."""
+    return {feature + "*" * k for feature, n in words.items() for k in range(min(n, MOST_WORDS))}
+
+
 def text_features(text: str) -> set[str]:
-    return {f for word in set(WORDS.findall(text.lower())) for f in word_features(word)}
+    return counted_features(Counter(f for word in set(WORDS.findall(text.lower())) for f in word_features(word)))
 
 
 @dataclass(frozen=True)
@@ -45,7 +54,7 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.array(self.thresholds) - scores[:, None]))
 
 
-def fit_ordinal(rows: list[list[int]], grades: np.ndarray, features: int, steps: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(rows: list[list[int]], grades: np.ndarray, features: int, steps: int = 400, penalty: float = 3e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds by gradient ascent (Adam) on the penalised likelihood.
 
     ``rows`` holds the feature numbers of each text, ``grades`` a grade from 0.
@@ -84,34 +93,40 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, features: int, steps:
     return values[:features], thresholds[:levels]
 
 
-def train(graded: DataFrame, max_texts: int = 20_000, max_features: int = 5_000, min_texts: int = 5, min_lift: float = 4.0) -> OrdinalModel:
-    """Fit a model to ``text`` and ``grade`` (an integer from 0; rows without one are left out).
+FEATURES_DDL = "doc_id long, grade int, features array<string>"
+
+
+def train(graded: DataFrame, max_features: int = 5_000, min_texts: int = 2, min_lift: float = 3.0, min_evidence: float = 6.0) -> OrdinalModel:
+    """Fit a model to ``doc_id, text, grade`` (an integer from 0; rows without one are left out).
 
-    At most ``max_texts`` rows are used, chosen by a hash of their text. A
-    feature must occur in ``min_texts`` texts above grade 0 and be ``min_lift``
-    times as frequent there as at grade 0; the ``max_features`` clearest ones
-    count. Without such texts every score is 0 and every grade too.
+    The features of all texts come together on the driver, so ``graded`` must be a
+    sample of bounded size, as from :func:`graded_texts`. A feature must occur in
+    ``min_texts`` texts above grade 0 and be ``min_lift`` times as frequent there
+    as at grade 0. Its evidence, the number of those texts times the logarithm of
+    that factor, must reach ``min_evidence``, which chance rarely does; the
+    ``max_features`` with the most count. Rows of one document count once. Without
+    texts above grade 0 every score is 0 and every grade too.
     """
-    rows = graded.where("grade is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.greatest(F.col("grade"), F.lit(0)).cast("int").alias("grade"))
-    sample = rows.orderBy(F.xxhash64("text"), "grade").limit(max_texts)
+    rows = graded.where("grade is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.greatest(F.col("grade"), F.lit(0)).cast("int").alias("grade"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [sorted(text_features(t)) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["grade"], pa.array(found, pa.list_(pa.string()))], ["grade", "features"])
+        for batch in (part for whole in batches for part in slices(whole)):
+            found = pa.array([sorted(text_features(t)) for t in batch["text"].to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["grade"], found], ["doc_id", "grade", "features"])
 
-    sample = stored(sample.repartition(F.xxhash64("text")).mapInArrow(features, "grade int, features array<string>"), "graded-texts")
+    found = rows.mapInArrow(features, FEATURES_DDL).groupBy("doc_id").agg(F.max(F.struct("grade", "features")).alias("row"))
+    sample = stored(found.select("row.*"), "graded-texts")
     sizes = {bool(r["high"]): r["count"] for r in sample.groupBy((F.col("grade") > 0).alias("high")).count().collect()}
     if not sizes.get(True):
         return OrdinalModel({}, (30.0,))
     high = F.sum((F.col("grade") > 0).cast("int"))
     counts = sample.select("grade", F.explode("features").alias("feature")).groupBy("feature").agg(high.alias("high"), F.count("*").alias("n"))
     lift = (F.col("high") / sizes[True]) / ((F.col("n") - F.col("high") + 1) / (sizes.get(False, 0) + 1))
-    clear = counts.withColumn("lift", lift).where((F.col("high") >= min_texts) & (F.col("lift") >= min_lift))
-    names = [r["feature"] for r in clear.orderBy(F.desc(F.col("high") * F.log("lift")), "feature").limit(max_features).collect()]
-    chosen = F.array_intersect("features", F.array(*map(F.lit, names))) if len(names) < 100 else F.filter("features", lambda f: f.isin(names))
+    clear = counts.where(F.col("high") >= min_texts).withColumn("lift", lift).withColumn("evidence", F.col("high") * F.log("lift"))
+    clear = clear.where((F.col("lift") >= min_lift) & (F.col("evidence") >= min_evidence))
+    names = [r["feature"] for r in clear.orderBy(F.desc("evidence"), "feature").limit(max_features).collect()]
     numbers = {name: k for k, name in enumerate(names)}
-    texts_ = sample.select("grade", chosen.alias("features")).collect()
+    texts_ = sample.select("grade", F.filter("features", lambda f: f.isin(names)).alias("features")).collect()
     grades = np.array([r["grade"] for r in texts_])
     weights, thresholds = fit_ordinal([[numbers[f] for f in r["features"]] for r in texts_], grades, len(names))
     return OrdinalModel(dict(zip(names, weights.tolist(), strict=True)), tuple(thresholds.tolist()))
@@ -119,18 +134,21 @@ def train(graded: DataFrame, max_texts: int = 20_000, max_features: int = 5_000,
 
 def _severities(batches: Iterator[pa.RecordBatch], model: OrdinalModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Each batch with P(grade > k) of its texts."""
-    known: dict[str, list[str]] = {}
+    counted = {feature.rstrip("*") + "*" * feature.endswith("*") for feature in model.weights}
+    known: dict[str, list[tuple[str, list[str]]]] = {}  # the words of a token that have features in the model
     for batch in batches:
         scores = []
         for text in batch["text"].to_pylist():
-            found = set()
-            for word in set((text or "").lower().split()):
-                if word not in known:
+            words: dict[str, list[str]] = {}
+            for token in set((text or "").lower().split()):
+                if token not in known:
                     if len(known) > 300_000:
                         known.clear()
-                    known[word] = [f for w in WORDS.findall(word) for f in word_features(w) if f in model.weights]
-                found.update(known[word])
-            scores.append(sum(model.weights[f] for f in sorted(found)))
+                    found = ((w, [f for f in word_features(w) if f in counted]) for w in WORDS.findall(token))
+                    known[token] = [(w, features) for w, features in found if features]
+                words.update(known[token])
+            features = counted_features(Counter(f for own in words.values() for f in own))
+            scores.append(sum(model.weights.get(f, 0.0) for f in sorted(features)))
         yield batch, model.above(np.array(scores, float))
 
 
@@ -159,16 +177,20 @@ def without_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     return docs.mapInArrow(kept, docs.schema)
 
 
-def graded_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``grade`` of the documents in ``labels`` (``doc_id, toxic, quality``).
+def graded_texts(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> DataFrame:
+    """``doc_id, text, grade`` of at most ``max_texts`` documents in ``labels`` (``doc_id, toxic, quality``).
 
     Labels only say toxic or not, so a toxic document's grade follows from its
-    quality label: 1 where the text is otherwise good, 2 where it is not. Of
-    several labels of a document the more severe one counts.
+    quality label: 2 where the text is otherwise good, and would be learned from,
+    1 where it is not. Of several labels of a document the more severe one counts.
+    Documents are chosen by a hash of their id before any text is read; those ids,
+    ``max_texts`` at most, are sent to all tasks, so no other text is moved.
     """
-    severity = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1)
+    severity = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 1).otherwise(2)
     grades = labels.where("toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(severity).alias("grade"))
-    return texts(docs).join(grades, "doc_id").select("text", "grade")
+    present = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
+    chosen = grades.join(present, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+    return texts(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "grade")
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> OrdinalModel:
