@@ -168,7 +168,7 @@ def candidate_links(sets: DataFrame, widespread: np.ndarray, ranges: int) -> Dat
 
     keys = sets.select("set_id", "shingles").mapInArrow(first, "shingle long, a long")
     least = keys.groupBy("shingle").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b < most").drop("most")
-    return keys.join(least, "shingle").where("a > b").select("a", "b").distinct()
+    return keys.join(least, "shingle").where("a > b").select("a", "b")
 
 
 class SignatureTree:

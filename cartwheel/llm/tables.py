@@ -19,15 +19,25 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the session's shared folder and read again.
 
     Later steps then start from files that every executor can read, so a lost
     executor costs no recomputation of what came before.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, scratch_path(df.sparkSession, name))
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote by :func:`written` and nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
