@@ -8,6 +8,7 @@ pieces find one that they fill exactly.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import documents, stored, texts, tokenizer_file
+from cartwheel.llm.tables import documents, stored, texts, tokenizer_file, written
 from cartwheel.llm.words import library_encoder, slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -87,7 +88,6 @@ def pack(pieces: DataFrame, max_tokens: int = 1024, group_rows: int = 20_000) ->
     A group leaves about two part-filled sequences among thousands of full ones. ``pieces`` is read twice, so pass stored rows.
     Other columns are kept; no rows give no rows.
     """
-    groups = max(1, -(-pieces.count() // group_rows))
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset", "pack_group")]
     schema = pieces.select(columns).schema.add("sequence_id", "long").add("offset", "long")
 
@@ -96,15 +96,43 @@ def pack(pieces: DataFrame, max_tokens: int = 1024, group_rows: int = 20_000) ->
         bins, offsets = sum_of_squares(rows["length"].to_numpy(), max_tokens)
         return rows[columns].assign(sequence_id=(int(key[0]) << 40) + bins, offset=offsets)
 
-    dealt = pieces.select(*columns, F.pmod(F.monotonically_increasing_id(), F.lit(groups)).alias("pack_group"))
-    return dealt.groupBy("pack_group").applyInPandas(place, schema)
+    return _dealt(pieces.select(columns), group_rows).groupBy("pack_group").applyInPandas(place, schema)
+
+
+def _dealt(pieces: DataFrame, group_rows: int) -> DataFrame:
+    """Add ``pack_group``: even groups of about ``group_rows``."""
+    groups = max(1, -(-pieces.count() // group_rows))
+    return pieces.withColumn("pack_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
+
 
+PLACED = "doc_id long, piece int, start long, length long, offset long, ids_crc32 long"
 
-def packed_sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id`` and ``ids`` of whole sequences, from packed pieces that still carry their ``ids``."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    joined = F.expr("aggregate(parts, cast('' as binary), (a, p) -> concat(a, p.ids))")
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", joined.alias("ids"))
+
+def write_sequences(docs: DataFrame, tokenizer: str, path: str, max_tokens: int = 1024, group_rows: int = 20_000) -> DataFrame:
+    """Pack ``docs`` and write the finished sequences to ``path``; returns the place of every piece.
+
+    A written row has ``sequence_id``, ``ids`` (little-endian unsigned 32-bit) and
+    ``pieces``, which says where each document stands in it. A group of pieces
+    fills sequences of its own, so its task also puts their ids together.
+    """
+
+    def assemble(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        bins, offsets = sum_of_squares(rows["length"].to_numpy(), max_tokens)
+        order = np.lexsort((offsets, bins))
+        rows, counts = rows.append_column("offset", pa.array(offsets)).take(pa.array(order)), np.bincount(bins)
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = rows["ids"].to_pylist()
+        whole = [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+        rows = rows.append_column("ids_crc32", pa.array(map(zlib.crc32, ids), pa.int64()))
+        names = [column.split()[0] for column in PLACED.split(", ")]
+        pieces = pa.StructArray.from_arrays([rows[name].combine_chunks() for name in names], names)
+        sequence_ids = pa.array((key[0].as_py() << 40) + np.arange(len(counts)))
+        return pa.table({"sequence_id": sequence_ids, "ids": pa.array(whole, pa.binary()), "pieces": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces)})
+
+    pieces = _dealt(stored(token_pieces(docs, tokenizer, max_tokens), "token-pieces"), group_rows)
+    sequences = pieces.groupBy("pack_group").applyInArrow(assemble, f"sequence_id long, ids binary, pieces array<struct<{PLACED.replace(' ', ': ').replace(',: ', ', ')}>>")
+    return written(sequences, path).select("sequence_id", F.inline("pieces"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:

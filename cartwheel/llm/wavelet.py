@@ -2,8 +2,8 @@
 
 A wavelet matrix keeps a sequence of ids as one bit-plane per binary digit,
 highest first. After each plane the ids are regrouped, zeros before ones.
-With the number of ones before every 512th bit, any id can be read, counted
-or found without decoding the rest.
+The number of ones before every 512th bit is stored beside the planes, so any
+id can be read, counted or found without decoding the rest.
 """
 
 from __future__ import annotations
@@ -24,32 +24,36 @@ BLOCK = 512
 
 
 class WaveletMatrix:
-    """``size`` ids as ``planes`` (packed bits, highest digit first)."""
+    """``size`` ids as ``planes`` (packed bits, highest digit first) and, per plane, the ones before each block (``ranks``)."""
 
-    def __init__(self, size: int, planes: list[bytes]):
+    def __init__(self, size: int, planes: list[bytes], ranks: list[bytes]):
         self.size = size
         self.planes = [np.frombuffer(p, np.uint8) for p in planes]
-        self._before = []
-        for plane in self.planes:
-            ones = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), BLOCK // 8), dtype=np.int64) if size else []
-            self._before.append(np.concatenate([[0], np.cumsum(ones, dtype=np.int64)]))
-        self.zeros = [size - int(b[-1]) for b in self._before]
+        self.ranks = [np.frombuffer(r, "<u4") for r in ranks]
+        self.zeros = [size - int(b[-1]) for b in self.ranks]
 
     @classmethod
     def of(cls, ids: np.ndarray, digits: int) -> WaveletMatrix:
-        planes, ids = [], ids.astype(np.uint16 if digits <= 16 else np.uint32)
+        """An id that needs more than ``digits`` bits is an error."""
+        if len(ids) and int(ids.max()) >> digits:
+            raise ValueError(f"id {ids.max()} does not fit {digits} binary digits")
+        size, planes, ranks = len(ids), [], []
+        ids = ids.astype(np.uint16 if digits <= 16 else np.uint32)
         for shift in range(digits - 1, -1, -1):
             ones = (ids >> shift & 1).astype(bool)
-            planes.append(np.packbits(ones).tobytes())
+            plane = np.packbits(ones)
+            counts = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), BLOCK // 8), dtype=np.int64) if size else []
+            planes.append(plane.tobytes())
+            ranks.append(np.concatenate([[0], np.cumsum(counts)]).astype("<u4").tobytes())
             ids = np.concatenate([ids[~ones], ids[ones]])
-        return cls(len(ids), planes)
+        return cls(size, planes, ranks)
 
     def _ones(self, level: int, position: int) -> int:
         """Ones in a plane before ``position``."""
         block, plane = position // BLOCK, self.planes[level]
         start = block * BLOCK // 8
         inner = np.unpackbits(plane[start : position // 8 + 1])[: position - 8 * start]
-        return int(self._before[level][block]) + int(inner.sum())
+        return int(self.ranks[level][block]) + int(inner.sum())
 
     def access(self, position: int) -> int:
         """Id at ``position``."""
@@ -88,8 +92,8 @@ class WaveletMatrix:
 
     def _select(self, level: int, k: int, bit: int) -> int:
         """Position in a plane of the ``bit`` that has ``k`` equal ones before it."""
-        before = self._before[level]
-        counts = before if bit else np.minimum(np.arange(len(before)) * BLOCK, self.size) - before
+        before = self.ranks[level]
+        counts = before.astype(np.int64) if bit else np.minimum(np.arange(len(before)) * BLOCK, self.size) - before
         block = int(np.searchsorted(counts, k, "right")) - 1
         bits = np.unpackbits(self.planes[level][block * BLOCK // 8 : (block + 1) * BLOCK // 8])
         return block * BLOCK + int(np.flatnonzero(bits == bit)[k - int(counts[block])])
@@ -107,9 +111,9 @@ class WaveletMatrix:
 
 
 SHARDS = pa.schema(
-    [("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))]
+    [("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary()))]
 )
-SHARDS_DDL = "part int, shard int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, planes array<binary>"
+SHARDS_DDL = "part int, shard int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, planes array<binary>, ranks array<binary>"
 
 
 def write_token_archive(docs: DataFrame, path: str, tokenizer: str, digits: int = 16, end_id: int = 2, shard_tokens: int = 1 << 21) -> None:
@@ -118,7 +122,7 @@ def write_token_archive(docs: DataFrame, path: str, tokenizer: str, digits: int
     Every document is followed by ``end_id``. A shard closes at the first
     document end after ``shard_tokens``; each is one row of a compressed
     Parquet file, with the ids and token counts of its documents beside the
-    planes. ``digits`` must cover the vocabulary. Null texts count as empty,
+    planes. An id beyond ``digits`` binary digits is an error. Null texts count as empty,
     null ids come first, and a repeated row is written each time. No rows give
     an archive without shards.
     """
@@ -130,7 +134,8 @@ def write_token_archive(docs: DataFrame, path: str, tokenizer: str, digits: int
 
         def closed() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(held), "<u4")
-            row = (part, shard, len(ids), doc_ids, [len(h) // 4 for h in held], [p.tobytes() for p in WaveletMatrix.of(ids, digits).planes])
+            matrix = WaveletMatrix.of(ids, digits)
+            row = (part, shard, len(ids), doc_ids, [len(h) // 4 for h in held], [p.tobytes() for p in matrix.planes], [b.tobytes() for b in matrix.ranks])
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, SHARDS, strict=True)], schema=SHARDS)
 
         for batch in batches:
@@ -162,24 +167,56 @@ def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
     return shards.join(starts, ["part", "shard"])
 
 
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, WaveletMatrix]]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            shard = {name: batch[name][row].as_py() for name in batch.schema.names}
+            yield shard, WaveletMatrix(shard["n_tokens"], shard.pop("planes"), shard.pop("ranks"))
+
+
 def archived_documents(shards: DataFrame) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of every document in the shards, decoded from the planes."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                shard = {name: batch[name][row].as_py() for name in batch.schema.names}
-                data = WaveletMatrix(shard["n_tokens"], shard["planes"]).ids().astype("<u4").tobytes()
-                sizes = np.array(shard["doc_tokens"], np.int64)
-                ends = np.cumsum(sizes)
-                ids = [data[4 * a : 4 * b] for a, b in zip(ends - sizes, ends, strict=True)]
-                columns = [pa.array(shard["doc_ids"], pa.int64()), pa.array(shard["start"] + ends - sizes), pa.array(sizes), pa.array(ids, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
-
-    columns = shards.select("start", "n_tokens", "doc_ids", "doc_tokens", "planes")
+        for shard, matrix in _matrices(batches):
+            data = matrix.ids().astype("<u4").tobytes()
+            sizes = np.array(shard["doc_tokens"], np.int64)
+            ends = np.cumsum(sizes)
+            ids = [data[4 * a : 4 * b] for a, b in zip(ends - sizes, ends, strict=True)]
+            columns = [pa.array(shard["doc_ids"], pa.int64()), pa.array(shard["start"] + ends - sizes), pa.array(sizes), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
+
+    columns = shards.select("start", "n_tokens", "doc_ids", "doc_tokens", "planes", "ranks")
     return columns.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def token_counts(shards: DataFrame, tokens: list[int]) -> DataFrame:
+    """``token, occurrences`` of each of ``tokens`` in an archive, 0 included; no id is decoded."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(tokens), np.int64)
+        for _, matrix in _matrices(batches):
+            totals += [matrix.count(token) for token in tokens]
+        yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int64()), pa.array(totals)], ["token", "occurrences"])
+
+    found = shards.select("n_tokens", "planes", "ranks").mapInArrow(count, "token long, occurrences long")
+    return found.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def token_places(shards: DataFrame, token: int) -> DataFrame:
+    """``doc_id, position`` of each occurrence of ``token``; positions count from the document's start."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, matrix in _matrices(batches):
+            places = np.array([matrix.locate(token, k) for k in range(matrix.count(token))], np.int64)
+            starts = np.cumsum([0, *shard["doc_tokens"]])
+            document = np.searchsorted(starts, places, "right") - 1
+            doc_ids = pa.array(shard["doc_ids"], pa.int64()).take(pa.array(document))
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(places - starts[document])], ["doc_id", "position"])
+
+    return shards.select("n_tokens", "doc_ids", "doc_tokens", "planes", "ranks").mapInArrow(locate, "doc_id long, position long")
+
+
 def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all documents, then return what the archive holds of each: where it starts, its length and crc32."""
     path = scratch_path(spark, "token-archive")

@@ -41,6 +41,8 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
         self._ends = dict(zip(".,", self._single([".", ","]), strict=True))
         self._separator = int.from_bytes(self._single([" " + SEPARATOR])[0], "little")
+        letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        self._lower = len(set(self._single([letters, letters.lower()]))) == 1
 
     def _single(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -59,7 +61,8 @@ class WordEncoder:
         if len(self._known) > self._limit:
             self._known.clear()
         known = self._known
-        split = [split_words(t) for t in texts]
+        # Where the vocabulary ignores case, words of either case share an entry.
+        split = [split_words(t.lower() if self._lower and t.isascii() else t) for t in texts]
         firsts = self._single([words[0] for words in split])
         rest = [words[1:] for words in split]
         new = set().union(*rest).difference(known)
