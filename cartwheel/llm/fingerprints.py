@@ -10,8 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Lines are sections. A paragraph is a sentence, or 120 characters where a sentence is longer.
-PARAGRAPH = r"[^.!?]{1,120}[.!?]*|[.!?]+"
+# Lines are sections, sentences paragraphs. A longer sentence is cut behind one word in WORDS_PER_CUT, chosen by its hash.
+PARAGRAPH = r"[^.!?。！？\n]+[.!?。！？]*|[.!?。！？]+"
+WORDS_PER_CUT = 16
+
+
+def paragraphs(line: Column) -> Column:
+    """The paragraphs of a line, which together are the line.
+
+    What a text says decides where it is cut, not how far from its start, so an
+    insertion moves no cut behind it. Text without spaces or sentence ends is
+    one paragraph. Cuts are marked by line breaks, which no line holds itself.
+    """
+    cut = lambda word: F.xxhash64(word) % WORDS_PER_CUT == 0
+    marked = F.transform(F.split(line, " ", -1), lambda word: F.when(cut(word), F.concat(word, F.lit("\n"))).otherwise(word))
+    return F.regexp_extract_all(F.array_join(marked, " "), F.lit(PARAGRAPH), F.lit(0))
 
 
 def merkle_tree(text: Column) -> Column:
@@ -21,7 +34,7 @@ def merkle_tree(text: Column) -> Column:
     and the root is the SHA-256 over all of them, line breaks included.
     """
     lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-    leaves = lambda line: F.transform(F.regexp_extract_all(line, F.lit(PARAGRAPH), F.lit(0)), F.md5)
+    leaves = lambda line: F.transform(paragraphs(line), F.md5)
     branches = F.transform(F.transform(lines, leaves), lambda p: F.struct(F.md5(F.array_join(p, "")).alias("hash"), p.alias("paragraphs")))
     return F.transform(F.array(branches), lambda s: F.struct(F.sha2(F.array_join(s["hash"], ""), 256).alias("root"), s.alias("sections")))[0]
 
