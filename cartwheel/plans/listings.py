@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from cartwheel.operators import listings as ls
 from cartwheel.operators import sketches as sk
+from cartwheel.operators.nearby import comparable_prices
 from cartwheel.operators.sequence import first_keys
 from cartwheel.session import materialize, scratch_path, table_path
 from cartwheel.sinks.files import write_csv, write_text
@@ -178,6 +179,11 @@ def luxury_room_averages_report(spark: SparkSession, data_dir: str, output_dir:
     return spark.read.option("header", True).schema(schema).csv(output_dir)
 
 
+def comparable_listings(spark: SparkSession, data_dir: str, metres: float = 500.0) -> DataFrame:
+    """What comparable listings within ``metres`` charge, next to each listing's own price."""
+    return comparable_prices(_listings(spark, data_dir), metres)
+
+
 # --- learned models ---------------------------------------------------------
 
 CATEGORICAL = ["room_type", "property_type", "neighbourhood"]

@@ -87,6 +87,14 @@ ONLINE_BASKETS_SCHEMA = T.StructType(
     ]
 )
 
+SHOP_SEARCHES_SCHEMA = T.StructType(
+    [
+        T.StructField("search_id", T.LongType()),
+        T.StructField("searched_at", T.TimestampType()),
+        T.StructField("typed", T.StringType()),
+    ]
+)
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table, with its stored schema unless one is given."""
@@ -118,3 +126,7 @@ def read_plan_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def read_online_baskets(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, ONLINE_BASKETS_SCHEMA)
+
+
+def read_shop_searches(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, SHOP_SEARCHES_SCHEMA)
