@@ -24,6 +24,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def by_bucket(df: DataFrame, key: str, bucket: Column) -> DataFrame:
+    """``df`` with ``_bucket``, shuffled once by ``key`` and bucket, whichever columns its readers use.
+
+    Readers that need different columns would each get a shuffle of their own,
+    since Spark drops unused columns before it looks for equal shuffles. Rows
+    that travel as an array of one struct are kept whole.
+    """
+    others = [c for c in df.columns if c != key]
+    rows = df.select(key, bucket.alias("_bucket"), F.array(F.struct(*others)).alias("_row"))
+    return rows.repartition(key, "_bucket").select(key, "_bucket", F.inline("_row")).select(*df.columns, "_bucket")
+
+
 def adjacent(
     df: DataFrame,
     key: str,
@@ -47,10 +59,7 @@ def adjacent(
     row = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"v_{c}") for c in carried])
     # One exchange of the rows by (key, bucket) serves the bucket summaries,
     # the join with their edges and the in-bucket window alike.
-    if bucket is None:
-        tagged = df
-    else:
-        tagged = df.withColumn("_bucket", bucket).repartition(key, "_bucket")
+    tagged = df if bucket is None else by_bucket(df, key, bucket)
 
     summary = tagged.groupBy(key, "_bucket").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
     across = Window.partitionBy(key).orderBy("_bucket")
@@ -108,7 +117,7 @@ def carry_forward(
     if bucket is None:
         tagged = df.withColumn("_v", value)
     else:
-        tagged = df.withColumns({"_bucket": bucket, "_v": value}).repartition(key, "_bucket")
+        tagged = by_bucket(df.withColumn("_v", value), key, bucket)
     last_in_bucket = F.max(F.when(F.col("_v").isNotNull(), F.struct(*[F.col(c) for c in order], F.col("_v").alias("v"))))
     summary = tagged.groupBy(key, "_bucket").agg(last_in_bucket.alias("_last"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -163,7 +163,9 @@ def test_one_window_pass_for_both_event_kinds(spark):
     df = spark.createDataFrame(random_periods(5), "user_id long, period_id long, from_date date, to_date date, plan string")
     plan = lc.lifecycle_events(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Generate") == 1
+    # One generator makes both events of a period; the others unpack the shuffled rows.
+    assert plan.count("Generate inline(filter(") == 1
+    assert plan.count("Generate") == 1 + plan.count("Generate inline(_row")
 
 
 def test_hot_user_spreads_over_tasks(spark):

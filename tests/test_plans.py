@@ -53,3 +53,13 @@ def test_per_user_windows_run_on_day_buckets(spark, small_dir):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     # Row-level neighbours are windowed by (user, day); only bucket summaries are windowed per user.
     assert any("windowspecdefinition(user_id" in w and "_bucket" in w.split("windowspecdefinition(")[1].split(",")[1] for w in windows)
+
+
+def test_periods_are_shuffled_once_for_all_readers(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (periods.subscription_spells, periods.lifecycle_union, periods.days_to_upgrade):
+            shuffles = [line for line in plan_of(job(spark, small_dir)).splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+            assert len(shuffles) == 1, job.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
