@@ -8,15 +8,16 @@ pieces find one that they fill exactly.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm.bpe import joined
 from cartwheel.llm.tables import documents, stored, texts, tokenizer_file, written
 from cartwheel.llm.words import library_encoder, slices
 
@@ -108,30 +109,30 @@ def _dealt(pieces: DataFrame, group_rows: int) -> DataFrame:
 PLACED = "doc_id long, piece int, start long, length long, offset long, ids_crc32 long"
 
 
-def write_sequences(docs: DataFrame, tokenizer: str, path: str, max_tokens: int = 1024, group_rows: int = 20_000) -> DataFrame:
+def write_sequences(docs: DataFrame, tokenizer: str, path: str, max_tokens: int = 1024, group_rows: int = 10_000) -> DataFrame:
     """Pack ``docs`` and write the finished sequences to ``path``; returns the place of every piece.
 
     A written row has ``sequence_id``, ``ids`` (little-endian unsigned 32-bit) and
     ``pieces``, which says where each document stands in it. A group of pieces
     fills sequences of its own, so its task also puts their ids together.
     """
+    names = [column.split()[0] for column in PLACED.split(", ")]
 
     def assemble(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        bins, offsets = sum_of_squares(rows["length"].to_numpy(), max_tokens)
-        order = np.lexsort((offsets, bins))
-        rows, counts = rows.append_column("offset", pa.array(offsets)).take(pa.array(order)), np.bincount(bins)
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        ids = rows["ids"].to_pylist()
-        whole = [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
-        rows = rows.append_column("ids_crc32", pa.array(map(zlib.crc32, ids), pa.int64()))
-        names = [column.split()[0] for column in PLACED.split(", ")]
+        ids, rows = rows["ids"].combine_chunks(), rows.drop(["ids"])
+        longest = pc.sort_indices(rows, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
+        bins, offsets = sum_of_squares(rows["length"].to_numpy()[longest], max_tokens)
+        order, counts = np.lexsort((offsets, bins)), np.bincount(bins)
+        rows = rows.take(pa.array(longest[order])).append_column("offset", pa.array(offsets[order]))
         pieces = pa.StructArray.from_arrays([rows[name].combine_chunks() for name in names], names)
+        ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
         sequence_ids = pa.array((key[0].as_py() << 40) + np.arange(len(counts)))
-        return pa.table({"sequence_id": sequence_ids, "ids": pa.array(whole, pa.binary()), "pieces": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces)})
+        return pa.table({"sequence_id": sequence_ids, "ids": joined(ids, longest[order], counts), "pieces": pa.ListArray.from_arrays(ends, pieces)})
 
-    pieces = _dealt(stored(token_pieces(docs, tokenizer, max_tokens), "token-pieces"), group_rows)
-    sequences = pieces.groupBy("pack_group").applyInArrow(assemble, f"sequence_id long, ids binary, pieces array<struct<{PLACED.replace(' ', ': ').replace(',: ', ', ')}>>")
+    pieces = token_pieces(docs, tokenizer, max_tokens).withColumn("ids_crc32", F.crc32("ids"))
+    groups = _dealt(stored(pieces, "token-pieces"), group_rows).groupBy("pack_group")
+    fields = ", ".join(column.replace(" ", ": ") for column in PLACED.split(", "))
+    sequences = groups.applyInArrow(assemble, f"sequence_id long, ids binary, pieces array<struct<{fields}>>")
     return written(sequences, path).select("sequence_id", F.inline("pieces"))
 
 
