@@ -97,14 +97,13 @@ def distinct_item_count(occurrences: DataFrame) -> DataFrame:
 def item_frequencies(baskets: DataFrame) -> DataFrame:
     """``(item, occurrences, baskets)``: every field holding the item, and baskets holding it.
 
-    The per-basket grouping keys on ``line_id`` first, so on de-duplicated
-    baskets it reuses their hash partitioning; the per-item step then shuffles
-    only partial counts.
+    Sorting a basket's own items tells which occurrence is its first in the
+    basket. So both counts come from one aggregate per item, and no task holds
+    the items of all its baskets at once.
     """
-    occ = baskets.select(LINE_KEY, F.explode("items").alias("item"))
-    per_basket = occ.groupBy(LINE_KEY, "item").agg(F.count(F.lit(1)).alias("n"))
-    return per_basket.groupBy("item").agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("baskets")
+    marked = F.transform("items", lambda x, i: F.struct(x.alias("item"), ((i == 0) | (x != F.get("items", i - 1))).alias("first")))
+    return baskets.select(F.array_sort("items").alias("items")).select(F.inline(marked)).groupBy("item").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("baskets")
     )
 
 
