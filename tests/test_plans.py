@@ -66,7 +66,7 @@ def test_periods_are_shuffled_once_for_all_readers(spark, small_dir):
 
 
 def test_item_counts_are_held_per_item_only(spark, small_dir):
-    for job in [baskets.item_frequencies, baskets.top_items, baskets.item_spelling_variants]:
+    for job in [baskets.item_frequencies, baskets.top_items, baskets.item_spelling_variants, baskets.top_items_by_basket]:
         plan = plan_of(job(spark, small_dir))
         assert "Aggregate(keys=[item" in plan, job.__name__
         assert not [line for line in plan.splitlines() if "keys=[line_id" in line and "item#" in line.split("functions=")[0]], job.__name__
