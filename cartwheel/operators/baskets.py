@@ -18,6 +18,8 @@ Scale notes:
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,18 +155,15 @@ def store_daily_counts(baskets: DataFrame) -> DataFrame:
 def item_first_seen(occurrences: DataFrame) -> DataFrame:
     """Earliest ``received_at`` per item, with that basket's line and store (smallest line on ties).
 
-    A ``min`` over a struct is an ordinary partial aggregate (no window), so
-    copies and hot items cost one row per task before the shuffle.
+    Spark keeps numbers in a hash table with one row per item, but sorts all
+    occurrences to find the least struct. So time and line make up one number;
+    a missing time or line comes first.
     """
-    first = occurrences.groupBy("item").agg(
-        F.min(F.struct("received_at", LINE_KEY, "store_id")).alias("first")
-    )
-    return first.select(
-        "item",
-        F.col("first.received_at").alias("first_received_at"),
-        F.col(f"first.{LINE_KEY}").alias(LINE_KEY),
-        F.col("first.store_id").alias("store_id"),
-    )
+    time = F.coalesce(F.unix_micros("received_at").cast("decimal(18,0)"), F.lit(Decimal(1 - 10**18)))
+    line = F.coalesce(F.col(LINE_KEY).cast("decimal(19,0)"), F.lit(Decimal(1 - 10**19)))
+    order = time * F.lit(Decimal(2 * 10**19)) + line
+    first = {"first_received_at": "received_at", LINE_KEY: LINE_KEY, "store_id": "store_id"}
+    return occurrences.groupBy("item").agg(*(F.min_by(column, order).alias(name) for name, column in first.items()))
 
 
 def late_files(lines: DataFrame, min_days: int = 3) -> DataFrame:

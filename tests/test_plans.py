@@ -70,3 +70,7 @@ def test_item_counts_are_held_per_item_only(spark, small_dir):
         plan = plan_of(job(spark, small_dir))
         assert "Aggregate(keys=[item" in plan, job.__name__
         assert not [line for line in plan.splitlines() if "keys=[line_id" in line and "item#" in line.split("functions=")[0]], job.__name__
+
+
+def test_first_sightings_are_not_sorted(spark, small_dir):
+    assert "SortAggregate" not in plan_of(baskets.item_first_seen(spark, small_dir))
