@@ -74,3 +74,7 @@ def test_item_counts_are_held_per_item_only(spark, small_dir):
 
 def test_first_sightings_are_not_sorted(spark, small_dir):
     assert "SortAggregate" not in plan_of(baskets.item_first_seen(spark, small_dir))
+
+
+def test_listings_are_compared_without_sending_them_to_every_task(spark, small_dir):
+    assert "BroadcastHashJoin" not in plan_of(listings.comparable_listings(spark, small_dir))
