@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cartwheel.operators import itemsets
 from cartwheel.plans import baskets, listings, periods
 
 
@@ -78,3 +79,10 @@ def test_first_sightings_are_not_sorted(spark, small_dir):
 
 def test_listings_are_compared_without_sending_them_to_every_task(spark, small_dir):
     assert "BroadcastHashJoin" not in plan_of(listings.comparable_listings(spark, small_dir))
+
+
+def test_rules_start_from_stored_sets(spark):
+    sets = spark.createDataFrame([(k, ["jam", "tea"][: 1 + k % 2]) for k in range(6)], "line_id long, items array<string>")
+    found = itemsets.association_rules(sets, 0.1)
+    assert {(tuple(r["antecedent"]), r["consequent"], r["confidence"]) for r in found.collect()} == {(("jam",), "tea", 0.5), (("tea",), "jam", 1.0)}
+    assert "FPGrowth" not in found._jdf.queryExecution().toRdd().toDebugString()
