@@ -25,15 +25,17 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     cells = spark.read.option("lineSep", "\n").text(path).select(F.posexplode(values).alias("pos", "cell")).where("cell <> ''")
     fits = cells.groupBy("pos").agg(*(F.bool_and(F.col("cell").rlike(p)).alias(t) for t, p in TYPES.items())).collect()
     types = {r["pos"]: next((t for t in TYPES if r[t]), "string") for r in fits}
-    schema = ", ".join(f"_c{k} {types.get(k, 'string')}" for k in range(max(types, default=0) + 1))
-    return (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    width = max(types, default=0) + 1
+    width = max(types, default=0) + 1
+    width = max(types, default=0) + 1
+    schema = ", ".join(f"_c{k} {types.get(k, 'string')}" for k in range(width))
+    lines = spark.read.text(path).where("value <> ''")
+    # The parser raises an error inside for every field that a line lacks, so short lines get their empty fields first.
+    missing = F.when(is_well_quoted("value", raw), F.repeat(F.lit(","), F.lit(width) - F.size(raw)))
+    full = F.concat("value", F.coalesce(missing, F.lit("")))
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    others = [c for c in lines.columns if c != "value"]
+    return lines.select(F.from_csv(full, schema, options).alias("row"), *others).select("row.*", *others)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -33,3 +33,10 @@ def test_inferred_reader_keeps_every_field(spark, tmp_dir):
     df = read_csv_inferred(spark, write_file(os.path.join(tmp_dir, "in"), ["1,2", '3,"4,5",5,6.5,,last', "6,x"]))
     assert df.dtypes == [("_c0", "int"), ("_c1", "string"), ("_c2", "int"), ("_c3", "double"), ("_c4", "string"), ("_c5", "string")]
     assert sorted(map(tuple, df.fillna("-").collect())) == [(1, "2", None, None, "-", "-"), (3, "4,5", 5, 6.5, "-", "last"), (6, "x", None, None, "-", "-")]
+
+
+def test_short_lines_are_filled_up_before_they_are_parsed(spark, tmp_dir):
+    df = read_csv_inferred(spark, write_file(os.path.join(tmp_dir, "in"), [*LINES, '"open,quote']))
+    assert "repeat(," in df._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r["_c0"], r["_c5"] or "") for r in df.collect())
+    assert found == [('a"b', ""), ("nuts, mixed", ""), ("open,quote", ""), ("tea", ""), ("tea", "jam")]
