@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cartwheel.operators import itemsets
-from cartwheel.plans import baskets, listings, periods
+from cartwheel.plans import baskets, listings, periods, shop
 
 
 def plan_of(df) -> str:
@@ -86,3 +86,8 @@ def test_rules_start_from_stored_sets(spark):
     found = itemsets.association_rules(sets, 0.1)
     assert {(tuple(r["antecedent"]), r["consequent"], r["confidence"]) for r in found.collect()} == {(("jam",), "tea", 0.5), (("tea",), "jam", 1.0)}
     assert "FPGrowth" not in found._jdf.queryExecution().toRdd().toDebugString()
+
+
+def test_pieces_of_names_do_not_go_to_every_task(spark, small_dir):
+    joins = [line for line in plan_of(shop.search_product_matches(spark, small_dir)).splitlines() if "Join [length" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
