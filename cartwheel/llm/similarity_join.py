@@ -34,7 +34,7 @@ PERCENT = 75
 LEAF = 32
 
 
-def linked(shared: int, a: int, b: int) -> bool:
+def linked(shared: int | np.ndarray, a: int | np.ndarray, b: int | np.ndarray) -> bool | np.ndarray:
     """Whether sets of ``a`` and ``b`` shingles with ``shared`` common ones are similar enough."""
     return 100 * shared >= PERCENT * (a + b - shared)
 
@@ -152,23 +152,81 @@ def linkable_sets(counted: DataFrame) -> DataFrame:
     return parts.groupBy("source").applyInPandas(add_up, "set_id long").distinct()
 
 
-def candidate_links(sets: DataFrame, widespread: np.ndarray, ranges: int) -> DataFrame:
-    """Links (``a, b``) that join all sets with a common shingle among the first quarter of each."""
-    common = sets.sparkSession.sparkContext.broadcast(np.sort(widespread))
+def candidate_links(sets: DataFrame, widespread: np.ndarray, frequency: np.ndarray, ranges: int, few: int = 32) -> DataFrame:
+    """Links (``a, b``) that join all sets which share enough shingles among the first of each to be similar.
+
+    Common shingles of similar sets are the more numerous, the more of each set
+    is looked at. So every set sends a quarter of its shingles and :func:`_least_shared`
+    more, and similar sets meet at that many of them. Unrelated sets, which share
+    a phrase by chance, do not, however many texts there are. A shingle of more
+    than ``few`` sets joins all of them at once instead of pair by pair.
+    """
+    order = np.argsort(widespread)
+    known = sets.sparkSession.sparkContext.broadcast((widespread[order], frequency[order]))
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, often = known.value
         for batch in batches:
             for set_id, data in zip(batch["set_id"].to_pylist(), batch["shingles"].to_pylist(), strict=True):
                 shingles = np.frombuffer(data, np.uint64)
+                size = len(shingles)
                 names = (_range_of(shingles, ranges) << 32) + (shingles & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                order = np.argsort(np.isin(names, common.value), kind="stable")
-                count = len(shingles) - -(-PERCENT * len(shingles) // 100) + 1
-                keys = shingles[order[:count]].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), set_id))], ["shingle", "a"])
-
-    keys = sets.select("set_id", "shingles").mapInArrow(first, "shingle long, a long")
-    least = keys.groupBy("shingle").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b < most").drop("most")
-    return keys.join(least, "shingle").where("a > b").select("a", "b")
+                ranks = np.zeros(size, np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, names), len(common) - 1)
+                    ranks = np.where(common[at] == names, often[at], 0)
+                count = size - -(-PERCENT * size // 100) + int(_least_shared(size))
+                keys = shingles[np.argsort(ranks, kind="stable")[:count]].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), set_id)), pa.array(np.full(len(keys), size))], ["shingle", "a", "size"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(np.stack([batch[c].to_numpy() for c in ("shingle", "a", "size")]))
+            size += batch.num_rows
+            if size >= 500_000:
+                rows = np.concatenate(held, axis=1)
+                last = int(np.searchsorted(rows[0], rows[0, -1]))  # more sets of this shingle may follow
+                yield from _meetings(rows[:, :last], few)
+                rest = rows[:, last:]
+                if rest.shape[1] > few:
+                    yield from _meetings(rest, few)
+                    rest = rest[:, : few + 1]  # enough to join the others to the same set
+                held, size = [rest], rest.shape[1]
+        if size:
+            yield from _meetings(np.concatenate(held, axis=1), few)
+
+    keys = sets.select("set_id", "shingles").mapInArrow(first, "shingle long, a long, size long")
+    met = keys.repartition("shingle").sortWithinPartitions("shingle", "a").mapInArrow(meet, "a long, b long, least long")
+    return met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("least").alias("least")).where("shared >= least").select("a", "b")
+
+
+def _least_shared(size: np.ndarray | int) -> np.ndarray | int:
+    """How many of the shingles sent by two similar sets are common, the smaller set having ``size``."""
+    return 1 + size // 16
+
+
+def _meetings(rows: np.ndarray, few: int) -> Iterator[pa.RecordBatch]:
+    """``a, b, least`` for sets (``shingle, set, size``, in order) with a common shingle; ``least`` meetings make a link."""
+    shingles, ids, sizes = rows
+    starts = np.flatnonzero(np.diff(shingles, prepend=shingles[:1] - 1))
+    counts = np.diff(np.append(starts, len(shingles)))
+    start, count = np.repeat(starts, counts), np.repeat(counts, counts)
+    at = np.arange(len(shingles))
+    joined = (count > few) & (at > start)
+    yield _links(ids[joined], ids[start[joined]], np.ones(joined.sum(), np.int64))
+    open_ = np.flatnonzero((count > 1) & (count <= few))
+    for step in range(1, few):
+        open_ = open_[open_ + step < (start + count)[open_]]
+        if not len(open_):
+            break
+        small, large = np.minimum(sizes[open_], sizes[open_ + step]), np.maximum(sizes[open_], sizes[open_ + step])
+        near = 100 * small >= PERCENT * large
+        yield _links(ids[open_ + step][near], ids[open_][near], _least_shared(small[near]))
+
+
+def _links(a: np.ndarray, b: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(least)], ["a", "b", "least"])
 
 
 class SignatureTree:
@@ -223,17 +281,29 @@ def tree_links(sets: list[np.ndarray], sides: np.ndarray) -> list[tuple[int, int
     of_a, of_b = members[0], members[-1]
     group, links = np.arange(len(sets)), []
 
+    # Shingles are numbered, so that those of one set can be marked and looked up for a leaf of others at once.
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    numbered = np.split(numbers, np.cumsum(list(map(len, sets)))[:-1])
+    marked = np.zeros(numbers.max() + 1, bool)
+    flat_b, ends_b = np.concatenate([numbered[k] for k in of_b]), np.cumsum([0, *(len(sets[k]) for k in of_b)])
+
     def compare(x: int, y: int) -> None:
         rows, columns = (np.arange(k * LEAF, min((k + 1) * LEAF, len(m))) for k, m in ((x, of_a), (y, of_b)))
         apart = group[of_a[rows]][:, None] != group[of_b[columns]][None]
         if not apart.any():
             return
         possible = apart & may_link(tuple(v[rows] for v in a.sets), tuple(v[columns] for v in b.sets))
-        for i, j in np.argwhere(possible):
-            left, right = of_a[rows[i]], of_b[columns[j]]
-            if group[left] != group[right]:
-                shared = len(np.intersect1d(sets[left], sets[right], assume_unique=True))
-                if linked(shared, len(sets[left]), len(sets[right])):
+        begin, end = ends_b[columns[0]], ends_b[columns[-1] + 1]
+        for i in np.flatnonzero(possible.any(axis=1)):
+            left = of_a[rows[i]]
+            if not (group[of_b[columns[possible[i]]]] != group[left]).any():
+                continue
+            marked[numbered[left]] = True
+            shared = np.add.reduceat(marked[flat_b[begin:end]], ends_b[columns] - begin, dtype=np.int64)
+            marked[numbered[left]] = False
+            for j in np.flatnonzero(possible[i] & linked(shared, len(sets[left]), b.sets[1][columns])):
+                right = of_b[columns[j]]
+                if group[left] != group[right]:
                     links.append((int(left), int(right)))
                     group[group == group[right]] = group[left]
 
@@ -293,12 +363,12 @@ def near_duplicates(docs: DataFrame, max_widespread: int = 500_000) -> DataFrame
     described = stored(describe_sets(rows), "shingle-sets")
     counted = stored(shared_shingles(rows, ranges), "shared-shingles")
     frequent = counted.where("widespread is not null").orderBy(F.desc("frequency"), "widespread").limit(max_widespread)
-    widespread = frequent.select("widespread").toPandas()["widespread"].to_numpy(np.int64)
+    widespread = frequent.select("widespread", "frequency").toPandas().astype("int64")
 
     linkable = described.join(linkable_sets(counted), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("kept_id"))
     kept = rows.join(linkable.select("kept_id").distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
     sets = stored(_shingle_rows(kept).dropDuplicates(["set_id"]).join(linkable.select("set_id"), "set_id"), "linkable-sets")
-    groups = stored(connected_components(candidate_links(sets, widespread, ranges)), "candidate-groups")
+    groups = stored(connected_components(candidate_links(sets, widespread["widespread"].to_numpy(), widespread["frequency"].to_numpy(), ranges)), "candidate-groups")
     components = connected_components(similar_links(sets, groups))
 
     classes = described.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
