@@ -133,19 +133,19 @@ def train(graded: DataFrame, max_features: int = 5_000, min_texts: int = 2, min_
 
 
 def _severities(batches: Iterator[pa.RecordBatch], model: OrdinalModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each batch with P(grade > k) of its texts."""
+    """Small parts of the batches, each with P(grade > k) of its texts."""
     counted = {feature.rstrip("*") + "*" * feature.endswith("*") for feature in model.weights}
-    known: dict[str, list[tuple[str, list[str]]]] = {}  # the words of a token that have features in the model
-    for batch in batches:
+    known: dict[str, tuple[tuple[str, list[str]], ...]] = {}  # the words of a token that have features in the model
+    for batch in (part for whole in batches for part in slices(whole)):
         scores = []
         for text in batch["text"].to_pylist():
             words: dict[str, list[str]] = {}
             for token in set((text or "").lower().split()):
                 if token not in known:
-                    if len(known) > 300_000:
+                    if len(known) > 200_000:
                         known.clear()
                     found = ((w, [f for f in word_features(w) if f in counted]) for w in WORDS.findall(token))
-                    known[token] = [(w, features) for w, features in found if features]
+                    known[token] = tuple((w, features) for w, features in found if features)
                 words.update(known[token])
             features = counted_features(Counter(f for own in words.values() for f in own))
             scores.append(sum(model.weights.get(f, 0.0) for f in sorted(features)))
