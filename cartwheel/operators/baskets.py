@@ -30,6 +30,18 @@ from cartwheel.session import materialize
 LINE_KEY = "line_id"
 
 
+def dealt_lines(lines: DataFrame, tasks_per_split: int = 4) -> DataFrame:
+    """A table's ``lines`` dealt by ``line_id`` over more tasks, the more splits it is read in.
+
+    Removing copies sorts the lines of a task. With a fixed number of shuffle
+    partitions that takes the more memory, the larger the table. A table that the
+    session's shuffle partitions are enough for stays as it is.
+    """
+    tasks = tasks_per_split * lines.rdd.getNumPartitions()
+    enough = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines if tasks <= enough else lines.repartition(tasks, LINE_KEY)
+
+
 def unique_lines(lines: DataFrame) -> DataFrame:
     """One row per ``line_id``; re-delivered copies are identical, so any copy serves."""
     return lines.dropDuplicates([LINE_KEY])

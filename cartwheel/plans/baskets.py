@@ -32,7 +32,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bk.parse_baskets(_lines(spark, data_dir))
+    return bk.parse_baskets(bk.dealt_lines(_lines(spark, data_dir)))
 
 
 def _occurrences(spark: SparkSession, data_dir: str, max_fields: int | None = None, keep=None) -> DataFrame:

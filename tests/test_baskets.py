@@ -207,3 +207,12 @@ def test_item_frequencies_match_python_counts(spark, baskets_items):
         occurrences.update(items)
         holders.update(set(items))
     assert got == {item: (occurrences[item], holders[item]) for item in occurrences}
+
+
+def test_larger_tables_are_dealt_over_more_tasks(spark):
+    every_line_twice = "id % 5000 as line_id", "concat('a,b', id % 5000 % 3) as line"
+    small, large = (spark.range(0, 10_000, 1, splits).selectExpr(*every_line_twice) for splits in (2, 10))
+    assert bk.dealt_lines(small) is small
+    baskets = bk.parse_baskets(bk.dealt_lines(large))
+    assert baskets.rdd.getNumPartitions() == 40
+    assert baskets.count() == 5_000
