@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 from collections import Counter
 
 from hypothesis import given, settings
@@ -216,3 +217,24 @@ def test_larger_tables_are_dealt_over_more_tasks(spark):
     baskets = bk.parse_baskets(bk.dealt_lines(large))
     assert baskets.rdd.getNumPartitions() == 40
     assert baskets.count() == 5_000
+
+
+def test_best_gaining_items_do_not_depend_on_the_parts(spark):
+    rng = random.Random(7)
+    names = [f"item {n}" for n in range(12)]
+    gains = [(a, b, rng.randint(1, 4) / 8, names.index(b) % 3 / 16) for a in names for b in names if a != b and rng.random() < 0.5]
+    visible = [(k, rng.sample([*names, "unknown"], rng.randint(1, 4))) for k in range(40)] + [(40, ["unknown"])]
+    expected = {}
+    for basket, items in visible:
+        scores = Counter()
+        for given_item, item, gain, _ in gains:
+            if given_item in items and item not in items:
+                scores[item] += gain
+        scored = [(-total - names.index(item) % 3 / 16, item) for item, total in scores.items()]
+        expected[basket] = sorted(scored)[:3]
+    frames = spark.createDataFrame(visible, "basket_id long, items array<string>"), spark.createDataFrame(gains, "given string, item string, gain double, share double")
+    for sizes in ({}, {"basket_rows": 7, "gain_rows": 10}):
+        got = {basket: [] for basket, _ in visible}
+        for r in its.best_gaining(*frames, 3, **sizes).collect():
+            got[r.basket_id].append((-r.score, r.item))
+        assert {basket: sorted(rows)[:3] for basket, rows in got.items()} == expected

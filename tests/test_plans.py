@@ -91,3 +91,9 @@ def test_rules_start_from_stored_sets(spark):
 def test_pieces_of_names_do_not_go_to_every_task(spark, small_dir):
     joins = [line for line in plan_of(shop.search_product_matches(spark, small_dir)).splitlines() if "Join [length" in line]
     assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
+def test_recommendations_move_no_pairs_of_basket_and_item(spark, small_dir):
+    plan = plan_of(baskets.item_recommendations(spark, small_dir))
+    assert "Aggregate(keys=[basket_id" in plan
+    assert not [line for line in plan.splitlines() if "keys=[basket_id" in line and "item#" in line.split("functions=")[0]]
