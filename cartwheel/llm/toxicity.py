@@ -132,24 +132,25 @@ def train(graded: DataFrame, max_features: int = 5_000, min_texts: int = 2, min_
     return OrdinalModel(dict(zip(names, weights.tolist(), strict=True)), tuple(thresholds.tolist()))
 
 
-def _severities(batches: Iterator[pa.RecordBatch], model: OrdinalModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Small parts of the batches, each with P(grade > k) of its texts."""
+def _severities(batches: Iterator[pa.Array], model: OrdinalModel) -> Iterator[np.ndarray]:
+    """P(grade > k) for the texts of each batch."""
     counted = {feature.rstrip("*") + "*" * feature.endswith("*") for feature in model.weights}
     known: dict[str, tuple[tuple[str, list[str]], ...]] = {}  # the words of a token that have features in the model
-    for batch in (part for whole in batches for part in slices(whole)):
+    for batch in batches:
         scores = []
-        for text in batch["text"].to_pylist():
-            words: dict[str, list[str]] = {}
-            for token in set((text or "").lower().split()):
-                if token not in known:
-                    if len(known) > 200_000:
-                        known.clear()
-                    found = ((w, [f for f in word_features(w) if f in counted]) for w in WORDS.findall(token))
-                    known[token] = tuple((w, features) for w, features in found if features)
-                words.update(known[token])
-            features = counted_features(Counter(f for own in words.values() for f in own))
-            scores.append(sum(model.weights.get(f, 0.0) for f in sorted(features)))
-        yield batch, model.above(np.array(scores, float))
+        for start in range(0, len(batch), 256):  # few texts are Python strings at a time
+            for text in batch.slice(start, 256).to_pylist():
+                words: dict[str, list[str]] = {}
+                for token in set((text or "").lower().split()):
+                    if token not in known:
+                        if len(known) > 200_000:
+                            known.clear()
+                        found = ((w, [f for f in word_features(w) if f in counted]) for w in WORDS.findall(token))
+                        known[token] = tuple((w, features) for w, features in found if features)
+                    words.update(known[token])
+                features = counted_features(Counter(f for own in words.values() for f in own))
+                scores.append(sum(model.weights.get(f, 0.0) for f in sorted(features)))
+        yield model.above(np.array(scores, float))
 
 
 def grade(docs: DataFrame, model: OrdinalModel) -> DataFrame:
@@ -160,21 +161,25 @@ def grade(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """
 
     def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, above in _severities(batches, model):
-            columns = [batch["doc_id"], pa.array(above.sum(axis=1)), pa.array((above > 0.5).sum(axis=1).astype(np.int32))]
+        ids, read = [], lambda batch: ids.append(batch["doc_id"]) or batch["text"]
+        for above in _severities(map(read, batches), model):
+            columns = [ids.pop(), pa.array(above.sum(axis=1)), pa.array((above > 0.5).sum(axis=1).astype(np.int32))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "severity", "grade"])
 
     return texts(docs).mapInArrow(graded, "doc_id long, severity double, grade int")
 
 
 def without_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:
-    """The rows of ``docs`` that :func:`grade` puts at 0, with all their columns."""
+    """The rows of ``docs`` that :func:`grade` puts at 0, with all their columns.
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, above in _severities(batches, model):
-            yield batch.filter(pa.array(above[:, 0] <= 0.5))
+    Only texts go to Python, and a yes or no comes back for each.
+    """
+
+    def harmless(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for above in _severities(batches, model):
+            yield pa.array(above[:, 0] <= 0.5)
 
-    return docs.mapInArrow(kept, docs.schema)
+    return docs.where(F.arrow_udf(harmless, "boolean")("text"))
 
 
 def graded_texts(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> DataFrame:
