@@ -369,7 +369,8 @@ def near_duplicates(docs: DataFrame, max_widespread: int = 500_000) -> DataFrame
     kept = rows.join(linkable.select("kept_id").distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
     sets = stored(_shingle_rows(kept).dropDuplicates(["set_id"]).join(linkable.select("set_id"), "set_id"), "linkable-sets")
     groups = stored(connected_components(candidate_links(sets, widespread["widespread"].to_numpy(), widespread["frequency"].to_numpy(), ranges)), "candidate-groups")
-    components = connected_components(similar_links(sets, groups))
+    # Stored first: in one stage, each task would need two Python workers, which stay afterwards and keep their memory.
+    components = connected_components(stored(similar_links(sets, groups), "similar-links"))
 
     classes = described.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     classes = classes.withColumn("class", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
